@@ -38,6 +38,16 @@ def check_unique(results: DataFrame, key: Sequence[str], what: str = "results")
         raise RepeatedKeyError(f"{what} repeat key {[row[k] for k in key]} ({row['count']} rows)")
 
 
+def _null_safe_anti(left: DataFrame, right_keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` whose key (compared NULL-safely) is not among ``right_keys``."""
+    r = right_keys.select(*[F.col(k).alias(f"_k_{k}") for k in key])
+    cond = None
+    for k in key:
+        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left_anti")
+
+
 def _typed(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -46,12 +56,12 @@ def upsert_snapshot(snapshot: DataFrame, results: DataFrame, checked: bool = Tru
     """The snapshot with ``results`` applied by market, account and KPI code.
 
     A result row replaces the stored row even when its values are NULL; stored
-    rows of other keys are kept unchanged.
+    rows of other keys are kept unchanged. Keys compare exactly and NULL-safely.
     """
     res = _typed(results, KPI_SNAPSHOT)
     if checked:
         check_unique(res, SNAPSHOT_KEY, "snapshot results")
-    kept = snapshot.join(res.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")
+    kept = _null_safe_anti(snapshot, res, SNAPSHOT_KEY)
     return _typed(kept, KPI_SNAPSHOT).unionByName(res)
 
 
@@ -64,10 +74,11 @@ def upsert_history(history: DataFrame, results: DataFrame, checked: bool = True)
     res = _typed(results, KPI_HISTORY)
     if checked:
         check_unique(res, HISTORY_KEY, "history results")
-    touched = bounded_broadcast(res.select("dataset", "campaign").distinct())
-    untouched = history.join(touched, ["dataset", "campaign"], "left_anti")
-    in_touched = history.join(touched, ["dataset", "campaign"], "left_semi")
-    replaced = in_touched.join(res.select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
+    touched = bounded_broadcast(res.select(F.col("dataset").alias("_t_ds"), F.col("campaign").alias("_t_c")).distinct())
+    in_part = F.col("dataset").eqNullSafe(F.col("_t_ds")) & F.col("campaign").eqNullSafe(F.col("_t_c"))
+    untouched = history.join(touched, in_part, "left_anti")
+    in_touched = history.join(touched, in_part, "left_semi")
+    replaced = _null_safe_anti(in_touched, res, HISTORY_KEY)
     return _typed(untouched, KPI_HISTORY).unionByName(_typed(replaced, KPI_HISTORY)).unionByName(res)
 
 

@@ -71,7 +71,7 @@ def trailing_sales(sales: DataFrame, first: str | None, last: str | None) -> Dat
     return (
         sales.where(F.col("campaign").between(F.lit(first), F.lit(last)))
         .groupBy("dataset", F.ltrim("accountnumber").alias("accountnumber"))
-        .agg(F.sum("awardsales").alias("total"), F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("awardsales").cast("decimal(18,2)").alias("total"), F.count(F.lit(1)).alias("rows"))
     )
 
 
@@ -87,7 +87,7 @@ def trailing_sales_by_market(sales: DataFrame, bounds: DataFrame, first: str, la
         narrowed.join(bounds, "dataset", "inner")
         .where(F.col("campaign").between(F.col("first_c"), F.col("last_c")))
         .groupBy("dataset", F.ltrim("accountnumber").alias("accountnumber"))
-        .agg(F.sum("awardsales").alias("total"), F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("awardsales").cast("decimal(18,2)").alias("total"), F.count(F.lit(1)).alias("rows"))
     )
 
 

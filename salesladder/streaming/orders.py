@@ -53,11 +53,11 @@ def start_order_stream(spark: SparkSession, source_dir: str, out: str, checkpoin
 
 def read_documents(spark: SparkSession, out: str) -> DataFrame:
     """``msg_seq, targetOrderId, doc`` of every document the stream has written."""
-    return spark.read.schema(DOCUMENT_INDEX).parquet(os.path.join(out, "index"))
+    return spark.read.schema(DOCUMENT_INDEX).parquet(os.path.join(out, "index")).select(*DOCUMENT_INDEX.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(SHOP_ORDERS).parquet(os.path.join(out, "quarantine"))
+    return spark.read.schema(SHOP_ORDERS).parquet(os.path.join(out, "quarantine")).select(*SHOP_ORDERS.fieldNames())
 
 
 def normalize_orders_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

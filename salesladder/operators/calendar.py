@@ -21,23 +21,34 @@ def campaign_index(calendar: DataFrame) -> DataFrame:
     return bounded_broadcast(indexed)
 
 
+def _cal(index: DataFrame, alias: str) -> DataFrame:
+    return index.alias(alias)
+
+
 def attach_position(df: DataFrame, index: DataFrame, campaign: Column | str, out: str) -> DataFrame:
-    """Add the calendar position of ``campaign`` in the row's market as column ``out``."""
+    """Add the calendar position of ``campaign`` in the row's market as column ``out``.
+
+    Joins use the indexed calendar unchanged under an alias, so every lookup in
+    a job shares one broadcast.
+    """
     c = F.col(campaign) if isinstance(campaign, str) else campaign
-    pos = index.select(F.col("dataset").alias("_cal_ds"), F.col("campnumber").alias("_cal_c"), F.col("ord").alias(out))
-    return df.join(pos, (F.col("dataset") == F.col("_cal_ds")) & (c == F.col("_cal_c")), "left").drop("_cal_ds", "_cal_c")
+    cal = _cal(index, f"_cal_{out}")
+    joined = df.join(cal, (df["dataset"] == F.col(f"_cal_{out}.dataset")) & (c == F.col(f"_cal_{out}.campnumber")), "left")
+    return joined.select(df["*"], F.col(f"_cal_{out}.ord").alias(out))
 
 
 def attach_at_position(df: DataFrame, index: DataFrame, position: Column, campaign_out: str | None = None,
                        enddate_out: str | None = None) -> DataFrame:
     """Add the campaign and/or end date found at ``position`` of the row's market calendar."""
-    cols = [F.col("dataset").alias("_cal_ds"), F.col("ord").alias("_cal_o")]
+    name = f"_calat_{campaign_out or enddate_out}"
+    cal = _cal(index, name)
+    joined = df.join(cal, (df["dataset"] == F.col(f"{name}.dataset")) & (position == F.col(f"{name}.ord")), "left")
+    cols = [df["*"]]
     if campaign_out:
-        cols.append(F.col("campnumber").alias(campaign_out))
+        cols.append(F.col(f"{name}.campnumber").alias(campaign_out))
     if enddate_out:
-        cols.append(F.col("enddate").alias(enddate_out))
-    at = index.select(*cols)
-    return df.join(at, (F.col("dataset") == F.col("_cal_ds")) & (position == F.col("_cal_o")), "left").drop("_cal_ds", "_cal_o")
+        cols.append(F.col(f"{name}.enddate").alias(enddate_out))
+    return joined.select(*cols)
 
 
 def shift_campaign(df: DataFrame, index: DataFrame, campaign: str, by: int | Column, out: str = "shifted") -> DataFrame:
@@ -53,8 +64,10 @@ def shift_campaign(df: DataFrame, index: DataFrame, campaign: str, by: int | Col
 
 def attach_campaign_end(df: DataFrame, index: DataFrame, campaign: str, out: str = "enddate") -> DataFrame:
     """Add the calendar end date of ``campaign`` in the row's market (NULL when absent)."""
-    end = index.select(F.col("dataset").alias("_cal_ds"), F.col("campnumber").alias("_cal_c"), F.col("enddate").alias(out))
-    return df.join(end, (F.col("dataset") == F.col("_cal_ds")) & (F.col(campaign) == F.col("_cal_c")), "left").drop("_cal_ds", "_cal_c")
+    name = f"_calend_{out}"
+    cal = _cal(index, name)
+    joined = df.join(cal, (df["dataset"] == F.col(f"{name}.dataset")) & (F.col(campaign) == F.col(f"{name}.campnumber")), "left")
+    return joined.select(df["*"], F.col(f"{name}.enddate").alias(out))
 
 
 def day_after_text(enddate: Column) -> Column:
@@ -73,4 +86,5 @@ def previous_campaigns(index: DataFrame, campaign: str, steps: int = 2) -> DataF
     for k in range(1, steps + 1):
         back = index.select(F.col("dataset").alias("_ds"), F.col("ord").alias("_o"), F.col("campnumber").alias(f"pc{k}"))
         out = out.join(back, (F.col("dataset") == F.col("_ds")) & (F.col("_here") - F.lit(k) == F.col("_o")), "left").drop("_ds", "_o")
-    return bounded_broadcast(out.drop("_here"))
+    # One row per market of the size-checked calendar index, so it is bounded by that check.
+    return F.broadcast(out.drop("_here"))

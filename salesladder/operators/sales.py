@@ -2,9 +2,11 @@
 
 The journal and campaign sales are the largest tables, and one house account
 holds a large share of the lines. Every lookup therefore aggregates the fact
-table to one row per join key first (partial aggregation runs before the
-shuffle, so a hot key is collapsed inside each task), and only then joins it
-to the accounts.
+table first (partial aggregation runs before the shuffle, so a hot key is
+collapsed inside each task) into one summary row per market and account, and
+only then joins it to the accounts with a single equi-join on that key. A
+summary carries small arrays (one entry per campaign of the time span), from
+which each row picks its own range or campaign with array expressions.
 """
 
 from __future__ import annotations
@@ -91,33 +93,82 @@ def trailing_sales_by_market(sales: DataFrame, bounds: DataFrame, first: str, la
     )
 
 
+def campaign_sales_summary(sales: DataFrame) -> DataFrame:
+    """Per (market, raw account): ``by_campaign``, an array of ``(campaign, amount)`` sums.
+
+    Sales are summed per campaign first (partial aggregation before the
+    shuffle collapses a hot account), so each array holds at most one entry per
+    campaign of the table's time span, whatever the number of sales rows.
+    """
+    per_campaign = sales.groupBy("dataset", "accountnumber", "campaign").agg(F.sum("awardsales").alias("amount"))
+    return per_campaign.groupBy("dataset", "accountnumber").agg(
+        F.collect_list(F.struct("campaign", "amount")).alias("by_campaign")
+    )
+
+
+def sum_in_range(entries: Column, first: Column, last: Column) -> Column:
+    """Sum of ``amount`` over entries whose ``campaign`` lies in ``first..last`` (text order); 0 when none."""
+    inside = F.filter(entries, lambda e: e["campaign"].between(first, last) & e["amount"].isNotNull())
+    total = F.aggregate(inside, F.lit(0).cast("decimal(38,2)"), lambda acc, e: (acc + e["amount"]).cast("decimal(38,2)"))
+    return F.coalesce(total, F.lit(0).cast("decimal(38,2)")).cast("decimal(18,2)")
+
+
+def attach_campaign_sales(df: DataFrame, sales: DataFrame, out: str = "sales_by_campaign", key: str = "accountnumber") -> DataFrame:
+    """Left-join each row's per-campaign sales array (raw key match) as column ``out``."""
+    summary = campaign_sales_summary(sales).select(
+        F.col("dataset").alias("_s_ds"), F.col("accountnumber").alias("_s_acc"), F.col("by_campaign").alias(out))
+    joined = df.join(summary, (F.col("dataset") == F.col("_s_ds")) & (F.col(key) == F.col("_s_acc")), "left")
+    return joined.drop("_s_ds", "_s_acc")
+
+
 def sales_in_account_range(df: DataFrame, sales: DataFrame, start: str, end: str, out: str = "sales",
                            key: str = "accountnumber") -> DataFrame:
     """Sum of award sales of each row's own campaign range ``start..end``, on the raw key; 0 when none.
 
-    Sales are first summed per (market, raw account, campaign), which bounds
-    each account's candidates by the number of campaigns; the range join and
-    the final sum then run on the account key.
+    One equi-join with the per-account campaign summary, then an array sum on
+    the row itself: no range join and no aggregation after the join.
     """
-    per_campaign = (
-        sales.groupBy("dataset", "accountnumber", "campaign")
-        .agg(F.sum("awardsales").alias("_amt"))
-        .select(F.col("dataset").alias("_s_ds"), F.col("accountnumber").alias("_s_acc"), "campaign", "_amt")
-    )
-    ranges = df.select("dataset", F.col(key).alias("_r_acc"), F.col(start).alias("_r_start"), F.col(end).alias("_r_end"))
-    sums = (
-        ranges.join(
-            per_campaign,
-            (F.col("dataset") == F.col("_s_ds")) & (F.col("_r_acc") == F.col("_s_acc"))
-            & F.col("campaign").between(F.col("_r_start"), F.col("_r_end")),
-            "inner",
+    w = attach_campaign_sales(df, sales, out="_by_campaign", key=key)
+    return w.withColumn(out, sum_in_range(F.col("_by_campaign"), F.col(start), F.col(end))).drop("_by_campaign")
+
+
+def invoice_summary(invoices: DataFrame, boundaries: DataFrame | None = None) -> DataFrame:
+    """Per (market, raw account): ``by_purpose`` sums of award sales per booking campaign and ``recent_invoice``.
+
+    ``recent_invoice`` is true when a positive type-1 invoice lies after the
+    market's boundary (false without a boundary). Lines are summed per booking
+    campaign first, so each array is bounded by the campaigns of the time span.
+    """
+    lines = invoices
+    recent = F.lit(False)
+    if boundaries is not None:
+        lines = invoices.join(boundaries, "dataset", "left")
+        recent = F.coalesce(
+            (F.col("invoicetype") == 1) & (F.col("invoiceamount") > 0) & (F.col("invoicedate") > F.col("boundary")),
+            F.lit(False),
         )
-        .groupBy("dataset", "_r_acc")
-        .agg(F.sum("_amt").alias("_range_sum"))
-        .withColumnRenamed("dataset", "_r_ds")
+    per_purpose = lines.groupBy("dataset", "invoiceaccount", "purpose").agg(
+        F.sum("awardsales").alias("amount"), F.max(recent).alias("recent")
     )
-    joined = df.join(sums, (F.col("dataset") == F.col("_r_ds")) & (F.col(key) == F.col("_r_acc")), "left")
-    return joined.withColumn(out, F.coalesce(F.col("_range_sum"), _zero()).cast("decimal(18,2)")).drop("_r_ds", "_r_acc", "_range_sum")
+    return per_purpose.groupBy("dataset", "invoiceaccount").agg(
+        F.collect_list(F.struct(F.col("purpose").alias("campaign"), "amount")).alias("by_purpose"),
+        F.max("recent").alias("recent_invoice"),
+    )
+
+
+def amount_for(entries: Column, campaign: Column) -> Column:
+    """Amount of the entry for exactly ``campaign``; 0 when there is none or it is NULL."""
+    hit = F.filter(entries, lambda e: e["campaign"] == campaign)
+    return F.coalesce(F.get(hit, 0)["amount"], F.lit(0)).cast("decimal(18,2)")
+
+
+def attach_invoice_summary(df: DataFrame, invoices: DataFrame, boundaries: DataFrame | None = None,
+                           key: str = "accountnumber") -> DataFrame:
+    """Left-join ``by_purpose`` and ``recent_invoice`` (false when the account has no lines)."""
+    summary = invoice_summary(invoices, boundaries).select(
+        F.col("dataset").alias("_i_ds"), F.col("invoiceaccount").alias("_i_acc"), "by_purpose", "recent_invoice")
+    joined = df.join(summary, (F.col("dataset") == F.col("_i_ds")) & (F.col(key) == F.col("_i_acc")), "left")
+    return joined.drop("_i_ds", "_i_acc").fillna(False, subset=["recent_invoice"])
 
 
 def open_campaign_sales(df: DataFrame, invoices: DataFrame, campaign: str = "currcamp", out: str = "open_sales",
@@ -126,17 +177,53 @@ def open_campaign_sales(df: DataFrame, invoices: DataFrame, campaign: str = "cur
 
     Every invoice type and sign counts; NULL amounts are skipped.
     """
-    booked = (
-        invoices.groupBy("dataset", "invoiceaccount", "purpose")
-        .agg(F.sum("awardsales").alias("_booked"))
-        .select(F.col("dataset").alias("_i_ds"), F.col("invoiceaccount").alias("_i_acc"), F.col("purpose").alias("_i_p"), "_booked")
-    )
-    joined = df.join(
-        booked,
-        (F.col("dataset") == F.col("_i_ds")) & (F.col(key) == F.col("_i_acc")) & (F.col(campaign) == F.col("_i_p")),
-        "left",
+    w = attach_invoice_summary(df, invoices, None, key=key)
+    return w.withColumn(out, amount_for(F.col("by_purpose"), F.col(campaign))).drop("by_purpose", "recent_invoice")
+
+
+def history_summary(history: DataFrame, codes: list[str], before: str | None = None, since: str | None = None) -> DataFrame:
+    """Per (market, account): ``entries``, the history rows of ``codes`` as ``(kpi_cd, campaign, value, log)``.
+
+    Optional literal bounds ``since <= campaign < before`` are pushed into the
+    scan. History holds at most one row per code and campaign, so each array is
+    bounded by codes x campaigns of the time span.
+    """
+    h = history.where(F.col("kpi_cd").isin(*codes))
+    if before is not None:
+        h = h.where(F.col("campaign") < F.lit(before))
+    if since is not None:
+        h = h.where(F.col("campaign") >= F.lit(since))
+    return h.groupBy("dataset", "accountnumber").agg(
+        F.collect_list(F.struct("kpi_cd", "campaign", F.col("kpi_value").alias("value"), F.col("kpi_log").alias("log")))
+        .alias("entries")
     )
-    return joined.withColumn(out, F.coalesce(F.col("_booked"), _zero()).cast("decimal(18,2)")).drop("_i_ds", "_i_acc", "_i_p", "_booked")
+
+
+def attach_history_summary(df: DataFrame, history: DataFrame, codes: list[str], before: str | None = None,
+                           since: str | None = None, out: str = "history_entries", key: str = "accountnumber") -> DataFrame:
+    summary = history_summary(history, codes, before, since).select(
+        F.col("dataset").alias("_h_ds"), F.col("accountnumber").alias("_h_acc"), F.col("entries").alias(out))
+    joined = df.join(summary, (F.col("dataset") == F.col("_h_ds")) & (F.col(key) == F.col("_h_acc")), "left")
+    return joined.drop("_h_ds", "_h_acc")
+
+
+def best_value(entries: Column, kpi_cd: str, since: str, floor: Column, before: Column | None = None) -> Column:
+    """Largest value of ``kpi_cd`` entries with campaign ``>= since``, ``>= floor`` and (optionally) ``< before``.
+
+    A NULL floor admits no entry; chr(2) sorts first and admits all.
+    """
+    def keep(e: Column) -> Column:
+        cond = (e["kpi_cd"] == F.lit(kpi_cd)) & (e["campaign"] >= F.lit(since)) & (e["campaign"] >= floor)
+        if before is not None:
+            cond = cond & (e["campaign"] < before)
+        return F.coalesce(cond, F.lit(False))
+    return F.array_max(F.transform(F.filter(entries, keep), lambda e: e["value"]))
+
+
+def log_at(entries: Column, kpi_cd: str, campaign: Column) -> Column:
+    """The log of the ``kpi_cd`` entry of exactly ``campaign`` (NULL when there is none)."""
+    hit = F.filter(entries, lambda e: (e["kpi_cd"] == F.lit(kpi_cd)) & (e["campaign"] == campaign))
+    return F.get(hit, 0)["log"]
 
 
 def max_history_value(df: DataFrame, history: DataFrame, kpi_cd: str, before: Column | str, since: str,
@@ -145,27 +232,9 @@ def max_history_value(df: DataFrame, history: DataFrame, kpi_cd: str, before: Co
 
     ``before`` is a literal campaign or a column of ``df``; ``floor`` is a
     column of ``df`` (a NULL floor admits no row; chr(2) sorts first and admits
-    all). History rows per account are bounded by the number of campaigns, so
-    the join on the account key is never skewed; the result is one value per
-    row of ``df``.
+    all). One equi-join with the per-account history summary.
     """
-    h = history.where((F.col("kpi_cd") == F.lit(kpi_cd)) & (F.col("campaign") >= F.lit(since)))
-    if isinstance(before, str):
-        h = h.where(F.col("campaign") < F.lit(before))
-        before_col = None
-    else:
-        before_col = before
-    h = h.select(F.col("dataset").alias("_h_ds"), F.col("accountnumber").alias("_h_acc"), F.col("campaign").alias("_h_c"),
-                 F.col("kpi_value").alias("_h_v"))
-    probe = df.select("dataset", F.col(key).alias("_p_acc"), F.col(floor).alias("_p_floor"),
-                      *( [before_col.alias("_p_before")] if before_col is not None else [] ))
-    cond = (F.col("dataset") == F.col("_h_ds")) & (F.col("_p_acc") == F.col("_h_acc")) & (F.col("_h_c") >= F.col("_p_floor"))
-    if before_col is not None:
-        cond = cond & (F.col("_h_c") < F.col("_p_before"))
-    best = (
-        probe.join(h, cond, "inner")
-        .groupBy("dataset", "_p_acc").agg(F.max("_h_v").alias(out))
-        .withColumnRenamed("dataset", "_b_ds")
-    )
-    joined = df.join(best, (F.col("dataset") == F.col("_b_ds")) & (F.col(key) == F.col("_p_acc")), "left")
-    return joined.drop("_b_ds", "_p_acc")
+    literal_before = before if isinstance(before, str) else None
+    w = attach_history_summary(df, history, [kpi_cd], before=literal_before, since=since, out="_hist", key=key)
+    before_col = None if isinstance(before, str) else before
+    return w.withColumn(out, best_value(F.col("_hist"), kpi_cd, since, F.col(floor), before_col)).drop("_hist")

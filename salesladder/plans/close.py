@@ -28,7 +28,7 @@ from salesladder.functions.text import sales_log
 from salesladder.operators.calendar import campaign_index, previous_campaigns
 from salesladder.operators.ladder import attach_bands, ladder_bands, tier_for_amount
 from salesladder.operators.roster import mailplan_roster, requalifies
-from salesladder.operators.sales import trailing_sales_by_market
+from salesladder.operators.sales import attach_history_summary, best_value, log_at, trailing_sales_by_market
 from salesladder.operators.snapshot import attach_kpis, changed
 from salesladder.sources.tables import Tables
 
@@ -47,28 +47,17 @@ def close_history_facts(w: DataFrame, history: DataFrame, ctx: RunContext) -> Da
 
     ``seg_best_before`` is the largest stored tier in campaigns before the
     close, from the model start on and not before the rep's reappointment
-    (a NULL reappointment admits no row; chr(2) admits all). One pass over the
-    history rows of the two codes before the close campaign.
+    (a NULL reappointment admits no row; chr(2) admits all). The history rows
+    of the two codes before the close are summarised per account and joined
+    once on the account key.
     """
-    h = history.where(F.col("kpi_cd").isin(QUALIFIED_SALES, SEGMENT) & (F.col("campaign") < F.lit(ctx.campaign))).select(
-        F.col("dataset").alias("_h_ds"), F.col("accountnumber").alias("_h_acc"), "kpi_cd",
-        F.col("campaign").alias("_h_c"), "kpi_value", "kpi_log",
-    )
-    probe = w.select(F.col("dataset").alias("_p_ds"), F.col("accountnumber").alias("_p_acc"), "reappcamp", "pc1")
-    is_q, is_s = F.col("kpi_cd") == F.lit(QUALIFIED_SALES), F.col("kpi_cd") == F.lit(SEGMENT)
-    at_pc1 = F.col("_h_c") == F.col("pc1")
-    facts = (
-        probe.join(h, (F.col("_p_ds") == F.col("_h_ds")) & (F.col("_p_acc") == F.col("_h_acc")), "inner")
-        .groupBy("_p_ds", "_p_acc")
-        .agg(
-            F.max(F.when(is_q & at_pc1, F.col("kpi_log"))).alias("q_prev_log"),
-            F.max(F.when(is_s & at_pc1, F.col("kpi_log"))).alias("seg_prev_log"),
-            F.max(F.when(is_s & (F.col("_h_c") >= F.lit(ctx.model_start)) & (F.col("_h_c") >= F.col("reappcamp")),
-                         F.col("kpi_value"))).alias("seg_best_before"),
-        )
-    )
-    joined = w.join(facts, (F.col("dataset") == F.col("_p_ds")) & (F.col("accountnumber") == F.col("_p_acc")), "left")
-    return joined.drop("_p_ds", "_p_acc")
+    w = attach_history_summary(w, history, [QUALIFIED_SALES, SEGMENT], before=ctx.campaign, out="_hist")
+    entries = F.col("_hist")
+    return w.withColumns({
+        "q_prev_log": log_at(entries, QUALIFIED_SALES, F.col("pc1")),
+        "seg_prev_log": log_at(entries, SEGMENT, F.col("pc1")),
+        "seg_best_before": best_value(entries, SEGMENT, ctx.model_start, F.col("reappcamp")),
+    }).drop("_hist")
 
 
 def close_state(t: Tables, ctx: RunContext, sales: bool = True, history: bool = True, ladder: bool = True) -> DataFrame:

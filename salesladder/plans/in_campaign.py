@@ -24,7 +24,8 @@ from salesladder.operators.accounts import normalize_accounts
 from salesladder.operators.calendar import attach_at_position, attach_position, campaign_index, day_after_text, shift_campaign
 from salesladder.operators.ladder import attach_bands, ladder_bands, next_threshold, tier_for_amount
 from salesladder.operators.sales import (
-    attach_inactivity_boundary, flag_recent_invoice, market_boundaries, open_campaign_sales, sales_in_account_range,
+    amount_for, attach_campaign_sales, attach_inactivity_boundary, attach_invoice_summary, flag_recent_invoice,
+    market_boundaries, sum_in_range,
 )
 from salesladder.operators.snapshot import attach_kpis
 from salesladder.sources.tables import Tables
@@ -57,7 +58,8 @@ def snapshot_shape(df: DataFrame, value: Column, text: Column | None = None) ->
 
 # ---- K1: current cycle ---------------------------------------------------------------
 
-def with_current_cycle(acc: DataFrame, t: Tables, ctx: RunContext, out: str = "cycle_now") -> DataFrame:
+def with_current_cycle(acc: DataFrame, t: Tables, ctx: RunContext, out: str = "cycle_now",
+                       keep_invoice_summary: bool = False) -> DataFrame:
     """Add the current qualification cycle.
 
     First true rule (a comparison with NULL is not true), ``n`` the open
@@ -71,10 +73,16 @@ def with_current_cycle(acc: DataFrame, t: Tables, ctx: RunContext, out: str = "c
 
     Rule 2 sends even an active rep with an old last invoice to ``n + 4``.
     Without a parameter row the boundary is NULL, so rules 2 and 4 never fire.
+    With ``keep_invoice_summary`` the per-account journal summary
+    (``by_purpose``) is kept for the achieved-sales step, so the journal is
+    read once per run.
     """
     boundaries = market_boundaries(t.system_params, ctx.as_of, ctx.inactivity_parameter)
     w = attach_inactivity_boundary(acc, boundaries)
-    w = flag_recent_invoice(w, t.invoice_journal, boundaries)
+    if keep_invoice_summary:
+        w = attach_invoice_summary(w, t.invoice_journal, boundaries)
+    else:
+        w = flag_recent_invoice(w, t.invoice_journal, boundaries)
     n = two_digits("currcamp")
     loa = F.col("loatoassign")
     quarter_of_n = F.ceil(n / F.lit(3))
@@ -120,7 +128,9 @@ def with_achieved_sales(acc: DataFrame, t: Tables, index: DataFrame, curr: Colum
     last closed campaign, 2 the one before it; a new-rep cycle gives none;
     position 0 in the quarter gives the last closed campaign, position 1 the one
     before it; otherwise none. The open part sums journal lines booked to the
-    open campaign, any type or sign. Each part is 0 when empty.
+    open campaign, any type or sign. Each part is 0 when empty. Both come from
+    per-account summaries joined on the raw key (the journal summary is reused
+    when the row already carries it).
     """
     w = shift_campaign(acc, index, "lastcampend", -1, out="_lce_prev")
     loa = F.col("loatoassign")
@@ -136,11 +146,14 @@ def with_achieved_sales(acc: DataFrame, t: Tables, index: DataFrame, curr: Colum
         .otherwise(null_text())
     )
     w = w.withColumn("_range_start", start)
-    w = sales_in_account_range(w, t.campaign_sales, "_range_start", "lastcampend", out="_closed_sales")
-    w = open_campaign_sales(w, t.invoice_journal, "currcamp", out="_open_sales")
-    return w.withColumn(out, (F.col("_closed_sales") + F.col("_open_sales")).cast(MONEY)).drop(
-        "_lce_prev", "_range_start", "_closed_sales", "_open_sales"
-    )
+    w = attach_campaign_sales(w, t.campaign_sales, out="_by_campaign")
+    reused = "by_purpose" in w.columns
+    if not reused:
+        w = attach_invoice_summary(w, t.invoice_journal, None)
+    closed = sum_in_range(F.col("_by_campaign"), F.col("_range_start"), F.col("lastcampend"))
+    opened = amount_for(F.col("by_purpose"), F.col("currcamp"))
+    w = w.withColumn(out, (closed + opened).cast(MONEY)).drop("_lce_prev", "_range_start", "_by_campaign")
+    return w if reused else w.drop("by_purpose", "recent_invoice")
 
 
 # ---- K4, K5: tier and gap --------------------------------------------------------------
@@ -242,7 +255,7 @@ def in_campaign_kpis(t: Tables, ctx: RunContext) -> DataFrame:
     even when the value is NULL.
     """
     index = campaign_index(t.campaign_calendar)
-    w = with_current_cycle(work_list(t), t, ctx)
+    w = with_current_cycle(work_list(t), t, ctx, keep_invoice_summary=True)
     curr = F.col("cycle_now")
     w = w.withColumn("prev_now", previous_cycle_value(curr))
     w = with_achieved_sales(w, t, index, curr)

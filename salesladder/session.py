@@ -15,8 +15,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, app_name: str = "salesladder", shuffle_partitions: int | None = None) -> SparkSession:
-    """Build (or reuse) a local session tuned for small data: few shuffle partitions, AQE on, no UI."""
+def local_session(cores: int = 8, app_name: str = "salesladder", shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """Build (or reuse) a local session tuned for small data: few shuffle partitions, AQE on, no UI.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` for a new session (it cannot change later).
+    """
     parts = shuffle_partitions or cores
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -31,6 +35,8 @@ def local_session(cores: int = 8, app_name: str = "salesladder", shuffle_partiti
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -55,9 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for staged tables and checkpoints")
     root = tempfile.mkdtemp(prefix="salesladder-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -23,11 +23,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(4, app_name="salesladder-tests")
-    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
-        root = tempfile.mkdtemp(prefix="salesladder-tests-")
-        s.conf.set("spark.checkpoint.dir", root)
-        s.sparkContext.setCheckpointDir(root)
+    s = local_session(4, app_name="salesladder-tests", checkpoint_dir=tempfile.mkdtemp(prefix="salesladder-tests-"))
     yield s
 
 

@@ -75,16 +75,15 @@ def day_after_text(enddate: Column) -> Column:
     return F.date_format(F.date_add(enddate, 1), "yyyyMMdd")
 
 
-def previous_campaigns(index: DataFrame, campaign: str, steps: int = 2) -> DataFrame:
+def previous_campaigns(calendar: DataFrame, campaign: str, steps: int = 2) -> DataFrame:
     """Per market: ``dataset, pc1 .. pc<steps>``, the campaigns 1..steps positions before ``campaign``.
 
-    Markets whose calendar lacks ``campaign`` get NULLs. The result has one row per market.
+    One window per market over the calendar (``lag`` in campaign order), kept
+    for the row of ``campaign``: at most one row per market, NULL where the
+    calendar starts later. Markets whose calendar lacks ``campaign`` get no row
+    (a left join then gives NULLs).
     """
-    here = index.where(F.col("campnumber") == F.lit(campaign)).select("dataset", F.col("ord").alias("_here"))
-    markets = index.select("dataset").distinct().join(here, "dataset", "left")
-    out = markets
-    for k in range(1, steps + 1):
-        back = index.select(F.col("dataset").alias("_ds"), F.col("ord").alias("_o"), F.col("campnumber").alias(f"pc{k}"))
-        out = out.join(back, (F.col("dataset") == F.col("_ds")) & (F.col("_here") - F.lit(k) == F.col("_o")), "left").drop("_ds", "_o")
-    # One row per market of the size-checked calendar index, so it is bounded by that check.
-    return F.broadcast(out.drop("_here"))
+    w = Window.partitionBy("dataset").orderBy("campnumber")
+    lags = [F.lag("campnumber", k).over(w).alias(f"pc{k}") for k in range(1, steps + 1)]
+    out = calendar.select("dataset", "campnumber", *lags).where(F.col("campnumber") == F.lit(campaign)).drop("campnumber")
+    return bounded_broadcast(out)

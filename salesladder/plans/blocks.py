@@ -77,7 +77,7 @@ def classify_requalification(spark: SparkSession, base: str, mailplan: str = MAI
 def carry_forward(spark: SparkSession, base: str, mailplan: str = MAILPLAN, campaign: str = CLOSE_CAMPAIGN,
                   kpi_cd: str = SEGMENT) -> DataFrame:
     """Stored value of ``kpi_cd`` and its log stored for exactly the campaign before the close."""
-    prevs = previous_campaigns(campaign_index(read_table(spark, base, "campaign_calendar")), campaign, 1)
+    prevs = previous_campaigns(read_table(spark, base, "campaign_calendar"), campaign, 1)
     w = mailplan_roster(spark, base, mailplan).join(prevs, "dataset", "left")
     w = kpis_of(w, read_table(spark, base, "kpi_snapshot"), [kpi_cd], key="accountnumber")
     w = history_of(w, read_table(spark, base, "kpi_history"), kpi_cd, F.col("pc1"), log_out="prev_log")

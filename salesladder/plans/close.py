@@ -25,7 +25,7 @@ from salesladder.context import (
 )
 from salesladder.functions.campaigns import literal_quarter_end
 from salesladder.functions.text import sales_log
-from salesladder.operators.calendar import campaign_index, previous_campaigns
+from salesladder.operators.calendar import previous_campaigns
 from salesladder.operators.ladder import attach_bands, ladder_bands, tier_for_amount
 from salesladder.operators.roster import mailplan_roster, requalifies
 from salesladder.operators.sales import attach_history_summary, best_value, log_at, trailing_sales_by_market
@@ -63,8 +63,7 @@ def close_history_facts(w: DataFrame, history: DataFrame, ctx: RunContext) -> Da
 def close_state(t: Tables, ctx: RunContext, sales: bool = True, history: bool = True, ladder: bool = True) -> DataFrame:
     """One wide row per roster rep with everything the three close steps read."""
     _require_close(ctx)
-    index = campaign_index(t.campaign_calendar)
-    prevs = previous_campaigns(index, ctx.campaign, 2)
+    prevs = previous_campaigns(t.campaign_calendar, ctx.campaign, 2)
     w = mailplan_roster(t.rep_master, t.sales_groups, ctx.mailplan).join(prevs, "dataset", "left")
     w = attach_kpis(w, t.kpi_snapshot, CLOSE_CODES, key="accountnumber", presence=True)
     if history:

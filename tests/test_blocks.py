@@ -23,3 +23,13 @@ BLOCKS = [
 def test_matches_reference_sql(spark, name, folder):
     base = os.path.join(data_root(), folder)
     assert_same(getattr(blocks, name)(spark, base), base, sql_text(name))
+
+
+@pytest.mark.parametrize("rule,where", [
+    ("strict", "(old_value <> new_value) OR active"),
+    ("null_safe", "old_value IS DISTINCT FROM new_value"),
+])
+def test_changed_rows_other_rules(spark, rule, where):
+    base = os.path.join(data_root(), "sf0.01")
+    sql = sql_text("changed_rows").replace("coalesce(old_value, -1) <> coalesce(new_value, -1) OR active", where)
+    assert_same(blocks.changed_rows(spark, base, rule=rule), base, sql)

@@ -238,3 +238,16 @@ def max_history_value(df: DataFrame, history: DataFrame, kpi_cd: str, before: Co
     w = attach_history_summary(df, history, [kpi_cd], before=literal_before, since=since, out="_hist", key=key)
     before_col = None if isinstance(before, str) else before
     return w.withColumn(out, best_value(F.col("_hist"), kpi_cd, since, F.col(floor), before_col)).drop("_hist")
+
+
+def flag_first_achievement(df: DataFrame, history: DataFrame, tier: str, before: Column | str, since: str,
+                           floor: str = "reappcamp", out: str = "first_time", key: str = "accountnumber") -> DataFrame:
+    """Flag rows whose tier ``tier`` was never reached or passed in an earlier stored tier.
+
+    Earlier means a SEGMENT history row with campaign ``< before``, ``>= since``
+    and ``>= floor``; a NULL tier or floor matches no row, so the flag is true.
+    """
+    from salesladder.context import SEGMENT
+
+    w = max_history_value(df, history, SEGMENT, before, since, floor=floor, out="_best_before", key=key)
+    return w.withColumn(out, ~F.coalesce(F.col("_best_before") >= F.col(tier), F.lit(False))).drop("_best_before")

@@ -27,9 +27,8 @@ from salesladder.operators.ladder import next_threshold as next_threshold_of
 from salesladder.operators.ladder import tier_for_amount as tier_of
 from salesladder.operators.roster import mailplan_roster as roster_of
 from salesladder.operators.roster import requalification_label
-from salesladder.operators.sales import (
-    attach_inactivity_boundary, market_boundaries, max_history_value,
-)
+from salesladder.operators.sales import attach_inactivity_boundary, market_boundaries
+from salesladder.operators.sales import flag_first_achievement as first_achievement
 from salesladder.operators.sales import flag_recent_invoice as flag_recent
 from salesladder.operators.sales import open_campaign_sales as open_sales_of
 from salesladder.operators.sales import sales_in_account_range as range_sales_of
@@ -137,10 +136,8 @@ def flag_first_achievement(spark: SparkSession, base: str, mailplan: str = MAILP
                            since: str = MODEL_START) -> DataFrame:
     """Whether each roster rep's stored tier was never reached or passed in an earlier campaign."""
     w = kpis_of(mailplan_roster(spark, base, mailplan), read_table(spark, base, "kpi_snapshot"), [SEGMENT], key="accountnumber")
-    w = max_history_value(w, read_table(spark, base, "kpi_history"), SEGMENT, before=campaign, since=since,
-                          floor="reappcamp", out="best_before")
-    first = ~F.coalesce(F.col("best_before") >= F.col("segment"), F.lit(False))
-    return w.select("dataset", "accountnumber", F.col("segment").alias("seg"), first.alias("first_time"))
+    w = first_achievement(w, read_table(spark, base, "kpi_history"), "segment", before=campaign, since=since)
+    return w.select("dataset", "accountnumber", F.col("segment").alias("seg"), "first_time")
 
 
 def _cycle_and_amount(spark: SparkSession, base: str) -> DataFrame:

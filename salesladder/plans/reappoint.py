@@ -112,6 +112,18 @@ def first_time_segment_kpi(t: Tables, ctx: RunContext) -> DataFrame:
     return close.first_time_segment_close(t, ctx) if ctx.mailplan is not None else first_time_segment_reappoint(t, ctx)
 
 
+KPI_SCRIPTS = {
+    QUALIFIED_SALES: qualified_sales_kpi,
+    SEGMENT: segment_kpi,
+    FIRST_TIME_SEGMENT: first_time_segment_kpi,
+}
+
+
+def history_kpi(t: Tables, ctx: RunContext, kpi: str) -> DataFrame:
+    """One history KPI script by its code: close branch with a mail plan, reappointment branch without."""
+    return KPI_SCRIPTS[kpi](t, ctx)
+
+
 # ---- jobs over a folder of tables -----------------------------------------------------------
 
 def _tables(spark, base: str) -> Tables:

@@ -48,12 +48,19 @@ def spread_by(df: DataFrame, partition_cols: list[str], key: str = "accountnumbe
 
 
 def write_snapshot(spark: SparkSession, snapshot: DataFrame, path: str) -> DataFrame:
-    """Write a KPI snapshot partitioned by market and return it as read back."""
-    write_new(spread_by(snapshot, ["dataset"]), path, ["dataset"])
+    """Write a KPI snapshot partitioned by market and return it as read back.
+
+    No extra shuffle: each task writes at most one file per market.
+    """
+    write_new(snapshot, path, ["dataset"])
     return read_partitioned(spark, path, KPI_SNAPSHOT)
 
 
 def write_history(spark: SparkSession, history: DataFrame, path: str) -> DataFrame:
-    """Write a KPI history partitioned by market and campaign and return it as read back."""
+    """Write a KPI history partitioned by market and campaign and return it as read back.
+
+    Rows are clustered by (market, campaign) first, spread over a few tasks
+    per value, so each task writes few of the many partition folders.
+    """
     write_new(spread_by(history, ["dataset", "campaign"]), path, ["dataset", "campaign"])
     return read_partitioned(spark, path, KPI_HISTORY)

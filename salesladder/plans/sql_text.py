@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, kept beside them as ``<job>.sql``.
+"""Expected-result SQL of the jobs, kept beside them as ``<job>.sql``.
 
 Each file states in plain SQL (correlated subqueries over the tables,
 registered as views under their own names) what one job returns with its
@@ -12,7 +12,7 @@ from importlib import resources
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL stored as ``<name>.sql`` next to the plans."""
+    """The expected-result SQL stored as ``<name>.sql`` next to the plans."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 

@@ -1,4 +1,4 @@
-"""Building-block reports against their reference SQL, on generated tables and the odd-row copy."""
+"""Building-block reports against their expected-result SQL, on generated tables and the odd-row copy."""
 
 from __future__ import annotations
 

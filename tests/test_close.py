@@ -1,4 +1,4 @@
-"""Campaign-close steps against their reference SQL, on generated tables and on the odd-row copy."""
+"""Campaign-close steps against their expected-result SQL, on generated tables and on the odd-row copy."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Order map reports against reference SQL, plus document round trips and the quarantine law."""
+"""Order map reports against expected-result SQL, plus document round trips and the quarantine law."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs that apply results: reference SQL, re-runs, repeated keys and the written tables."""
+"""Jobs that apply results: expected-result SQL, re-runs, repeated keys and the written tables."""
 
 from __future__ import annotations
 

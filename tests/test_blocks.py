@@ -20,7 +20,7 @@ BLOCKS = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", BLOCKS)
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     base = os.path.join(data_root(), folder)
     assert_same(getattr(blocks, name)(spark, base), base, sql_text(name))
 

@@ -15,7 +15,7 @@ JOBS = ["qualified_sales_close", "segment_close", "first_time_segment_close"]
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", JOBS)
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     base = os.path.join(data_root(), folder)
     df = getattr(close, f"{name}_job")(spark, base)
     assert_same(df, base, sql_text(name))

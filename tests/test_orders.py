@@ -25,7 +25,7 @@ REPORTS = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", REPORTS)
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     base = os.path.join(data_root(), folder)
     assert_same(getattr(orders, name)(spark, base), base, sql_text(name))
 

@@ -113,13 +113,12 @@ def documents_and_rejects(batch: DataFrame) -> DataFrame:
     return docs.unionByName(rejects)
 
 
-def write_outputs(spark: SparkSession, both: DataFrame, documents_dir: str, quarantine_dir: str, index_dir: str,
-                  mode: str = "errorifexists") -> None:
-    """Write documents (JSON lines), the document index (Parquet) and the quarantine (Parquet)."""
+def write_outputs(spark: SparkSession, both: DataFrame, documents_dir: str, quarantine_dir: str, index_dir: str) -> None:
+    """Write documents (JSON lines), the document index (Parquet) and the quarantine (Parquet) to new folders."""
     good = both.where(F.col("valid"))
-    good.select("doc").write.mode(mode).text(documents_dir)
-    good.select("msg_seq", "targetOrderId", "doc").write.mode(mode).parquet(index_dir)
-    both.where(~F.col("valid")).select(*[f.name for f in SHOP_ORDERS.fields]).write.mode(mode).parquet(quarantine_dir)
+    good.select("doc").write.mode("errorifexists").text(documents_dir)
+    good.select("msg_seq", "targetOrderId", "doc").write.mode("errorifexists").parquet(index_dir)
+    both.where(~F.col("valid")).select(*[f.name for f in SHOP_ORDERS.fields]).write.mode("errorifexists").parquet(quarantine_dir)
 
 
 def normalize_orders_batch(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

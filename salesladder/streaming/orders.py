@@ -1,63 +1,84 @@
 """The order map over arriving deliveries.
 
-Deliveries are read as a stream with the declared schema. Each micro-batch is
-parsed once and written with ``foreachBatch`` to batch-numbered folders of the
-document, index and quarantine outputs, overwriting that batch's folders: a
-batch replayed after a failure rewrites the same rows, and the checkpoint
-commits a batch only after its writes, so a restart neither loses nor repeats
-a delivery. No state is kept; redeliveries and late rows are handled like any
-other row.
+Deliveries are read as a stream with the declared schema. Two streaming
+queries share the source: one appends the target documents (``msg_seq,
+targetOrderId, doc``) to the document folder, the other appends invalid
+deliveries, unchanged, to the quarantine folder. Both use Spark's file sink,
+whose commit log makes every micro-batch visible exactly once: a query stopped
+at any point resumes from its checkpoint without losing or repeating a
+delivery, and nothing already written is ever deleted. No state is kept;
+redeliveries and late rows are handled like any other row.
 """
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from salesladder.plans.orders import DOCUMENT_INDEX, documents_and_rejects, write_outputs
+from salesladder.operators import orders as mapping
+from salesladder.plans.orders import DOCUMENT_INDEX
 from salesladder.session import scratch_folder
+from salesladder.sources import orders as parsing
 from salesladder.sources.schemas import SHOP_ORDERS
 
 
+@dataclass
+class OrderStream:
+    """The document and quarantine queries of one streaming order job."""
+
+    documents: StreamingQuery
+    quarantine: StreamingQuery
+
+    def awaitTermination(self) -> None:
+        self.documents.awaitTermination()
+        self.quarantine.awaitTermination()
+
+    def stop(self) -> None:
+        self.documents.stop()
+        self.quarantine.stop()
+
+
 def start_order_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
-                       file_glob: str | None = None):
+                       file_glob: str | None = None) -> OrderStream:
     """Start the streaming order job over Parquet delivery files arriving in the folder ``source_dir``.
 
-    ``file_glob`` restricts the files picked up (for example one table's file
-    in a folder holding several tables).
+    Documents go to ``out/documents``, invalid deliveries to ``out/quarantine``;
+    checkpoints live under ``checkpoint``. ``file_glob`` restricts the files
+    picked up (for example one table's file in a folder holding several tables).
     """
     reader = spark.readStream.schema(SHOP_ORDERS)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        both = documents_and_rejects(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        part = f"batch={batch_id:012d}"
-        write_outputs(
-            spark, both,
-            os.path.join(out, "documents", part), os.path.join(out, "quarantine", part), os.path.join(out, "index", part),
-            mode="overwrite",
+    parsed = parsing.with_parsed(reader.parquet(source_dir))
+    documents = mapping.serialize_orders(mapping.normalize_orders(parsed.where(F.col("valid"))))
+    rejects = parsed.where(~F.col("valid")).select(*SHOP_ORDERS.fieldNames())
+
+    def sink(df: DataFrame, name: str) -> StreamingQuery:
+        w = (
+            df.writeStream.format("parquet").outputMode("append")
+            .option("path", os.path.join(out, name))
+            .option("checkpointLocation", os.path.join(checkpoint, name))
         )
-        both.unpersist()
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+        return w.start()
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return OrderStream(sink(documents, "documents"), sink(rejects, "quarantine"))
 
 
 def read_documents(spark: SparkSession, out: str) -> DataFrame:
-    """``msg_seq, targetOrderId, doc`` of every document the stream has written."""
-    return spark.read.schema(DOCUMENT_INDEX).parquet(os.path.join(out, "index")).select(*DOCUMENT_INDEX.fieldNames())
+    """``msg_seq, targetOrderId, doc`` of every document the stream has committed."""
+    return spark.read.schema(DOCUMENT_INDEX).parquet(os.path.join(out, "documents"))
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(SHOP_ORDERS).parquet(os.path.join(out, "quarantine")).select(*SHOP_ORDERS.fieldNames())
+    return spark.read.schema(SHOP_ORDERS).parquet(os.path.join(out, "quarantine"))
 
 
 def normalize_orders_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -106,12 +106,16 @@ def replay_closes_job(spark: SparkSession, base: str, out: str | None = None, ct
 
 
 def upsert_snapshot_job(spark: SparkSession, base: str, out: str | None = None, results: DataFrame | None = None) -> DataFrame:
-    """Apply results (default: this run's current cycles) to the snapshot; returns the written snapshot."""
+    """Apply results (default: this run's current cycles) to the snapshot; returns the written snapshot.
+
+    Results are staged first, so the key check and the merge read them instead of recomputing them.
+    """
     t = load_tables(spark, base)
     if results is None:
         results = with_kpi_code(in_campaign.current_cycle(t, RunContext()), CURR_CYCLE)
     folder = _out(spark, out, "upsert_snapshot")
-    return write_snapshot(spark, upsert_snapshot(t.kpi_snapshot, results), os.path.join(folder, "kpi_snapshot"))
+    staged = stage(spark, results, os.path.join(folder, "results"))
+    return write_snapshot(spark, upsert_snapshot(t.kpi_snapshot, staged), os.path.join(folder, "kpi_snapshot"))
 
 
 def upsert_history_job(spark: SparkSession, base: str, out: str | None = None, results: DataFrame | None = None) -> DataFrame:
@@ -120,4 +124,5 @@ def upsert_history_job(spark: SparkSession, base: str, out: str | None = None, r
     if results is None:
         results = with_kpi_code(close.qualified_sales_close(t, close.DEFAULT_CLOSE), QUALIFIED_SALES)
     folder = _out(spark, out, "upsert_history")
-    return write_history(spark, upsert_history(t.kpi_history, results), os.path.join(folder, "kpi_history"))
+    staged = stage(spark, results, os.path.join(folder, "results"))
+    return write_history(spark, upsert_history(t.kpi_history, staged), os.path.join(folder, "kpi_history"))

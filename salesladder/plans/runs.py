@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesladder.context import CURR_CYCLE, QUALIFIED_SALES, RunContext
-from salesladder.operators.upsert import history_to_snapshot, upsert_history, upsert_snapshot, with_kpi_code
+from salesladder.operators.upsert import (
+    SNAPSHOT_KEY, check_unique, history_to_snapshot, upsert_history, upsert_snapshot, with_kpi_code,
+)
 from salesladder.plans import close, in_campaign, reappoint
 from salesladder.session import scratch_folder
 from salesladder.sources.schemas import KPI_HISTORY, KPI_SNAPSHOT
@@ -39,19 +41,29 @@ def refresh_kpis(spark: SparkSession, t: Tables, ctx: RunContext, out: str) -> D
     return results
 
 
+def _apply_history_results(spark: SparkSession, t: Tables, results: DataFrame, out: str) -> None:
+    """Write snapshot and history with ``results`` applied.
+
+    Each rep has one campaign in these results, so unique snapshot keys imply
+    unique history keys and one check covers both merges.
+    """
+    check_unique(results, SNAPSHOT_KEY, "results")
+    write_snapshot(spark, upsert_snapshot(t.kpi_snapshot, history_to_snapshot(results), checked=False),
+                   os.path.join(out, "kpi_snapshot"))
+    write_history(spark, upsert_history(t.kpi_history, results, checked=False), os.path.join(out, "kpi_history"))
+
+
 def close_campaign(spark: SparkSession, t: Tables, ctx: RunContext, out: str) -> DataFrame:
     """Chained close (qualified sales -> tier -> first-time tier); writes the new snapshot and history."""
     results = stage(spark, close.chained_close(t, ctx), os.path.join(out, "results"))
-    write_snapshot(spark, upsert_snapshot(t.kpi_snapshot, history_to_snapshot(results)), os.path.join(out, "kpi_snapshot"))
-    write_history(spark, upsert_history(t.kpi_history, results), os.path.join(out, "kpi_history"))
+    _apply_history_results(spark, t, results, out)
     return results
 
 
 def reappoint_reps(spark: SparkSession, t: Tables, ctx: RunContext, out: str) -> DataFrame:
     """The three reappointment resets on one input snapshot; writes the new snapshot and history."""
     results = stage(spark, reappoint.reappointment_rows(t, ctx), os.path.join(out, "results"))
-    write_snapshot(spark, upsert_snapshot(t.kpi_snapshot, history_to_snapshot(results)), os.path.join(out, "kpi_snapshot"))
-    write_history(spark, upsert_history(t.kpi_history, results), os.path.join(out, "kpi_history"))
+    _apply_history_results(spark, t, results, out)
     return results
 
 

@@ -43,7 +43,7 @@ def local_session(cores: int = 8, app_name: str = "salesladder", shuffle_partiti
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.conf.get("spark.master", "").startswith("local")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,7 +55,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     is an error, because a machine-local folder would not survive the loss of
     an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if root:
         return root.rstrip("/")
     if not _is_local(spark):

@@ -1,73 +1,64 @@
 """Calendar lookups: campaign end dates and stepping campaigns back or forward.
 
 Each market has its own calendar; campaign order is the order of
-``campnumber``. Stepping past either end of a market's calendar gives NULL.
-The calendar is numbered once with a window per market (a market's calendar
-is bounded by its time span) and then broadcast, size-checked, to the joins.
+``campnumber``. Stepping past either end of a market's calendar, or from a
+campaign the calendar lacks, gives NULL.
+
+A market's calendar is small and bounded by its time span (twelve campaigns a
+year), so it is folded into one sorted array per market and broadcast,
+size-checked. Every lookup is then an array expression on the row itself:
+one tiny broadcast join on the market replaces a window and a join per lookup.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesladder.operators.dimensions import bounded_broadcast
 
+CALENDAR = "_calendar"
 
-def campaign_index(calendar: DataFrame) -> DataFrame:
-    """``dataset, campnumber, enddate, ord``: the calendar with a dense position per market."""
-    w = Window.partitionBy("dataset").orderBy("campnumber")
-    indexed = calendar.select("dataset", "campnumber", "enddate").withColumn("ord", F.row_number().over(w))
-    return bounded_broadcast(indexed)
 
+def market_calendars(calendar: DataFrame) -> DataFrame:
+    """``dataset, calendar``: each market's ``(campnumber, enddate)`` entries sorted by campaign."""
+    arrays = calendar.groupBy("dataset").agg(
+        F.array_sort(F.collect_list(F.struct("campnumber", "enddate"))).alias("calendar")
+    )
+    return bounded_broadcast(arrays)
 
-def _cal(index: DataFrame, alias: str) -> DataFrame:
-    return index.alias(alias)
 
+def attach_calendar(df: DataFrame, calendars: DataFrame, out: str = CALENDAR) -> DataFrame:
+    """Add the row's market calendar array as column ``out`` (NULL for a market without a calendar)."""
+    if out in df.columns:
+        return df
+    c = calendars.select(F.col("dataset").alias("_cal_ds"), F.col("calendar").alias(out))
+    return df.join(c, F.col("dataset") == F.col("_cal_ds"), "left").drop("_cal_ds")
 
-def attach_position(df: DataFrame, index: DataFrame, campaign: Column | str, out: str) -> DataFrame:
-    """Add the calendar position of ``campaign`` in the row's market as column ``out``.
 
-    Joins use the indexed calendar unchanged under an alias, so every lookup in
-    a job shares one broadcast.
-    """
-    c = F.col(campaign) if isinstance(campaign, str) else campaign
-    cal = _cal(index, f"_cal_{out}")
-    joined = df.join(cal, (df["dataset"] == F.col(f"_cal_{out}.dataset")) & (c == F.col(f"_cal_{out}.campnumber")), "left")
-    return joined.select(df["*"], F.col(f"_cal_{out}.ord").alias(out))
-
-
-def attach_at_position(df: DataFrame, index: DataFrame, position: Column, campaign_out: str | None = None,
-                       enddate_out: str | None = None) -> DataFrame:
-    """Add the campaign and/or end date found at ``position`` of the row's market calendar."""
-    name = f"_calat_{campaign_out or enddate_out}"
-    cal = _cal(index, name)
-    joined = df.join(cal, (df["dataset"] == F.col(f"{name}.dataset")) & (position == F.col(f"{name}.ord")), "left")
-    cols = [df["*"]]
-    if campaign_out:
-        cols.append(F.col(f"{name}.campnumber").alias(campaign_out))
-    if enddate_out:
-        cols.append(F.col(f"{name}.enddate").alias(enddate_out))
-    return joined.select(*cols)
-
-
-def shift_campaign(df: DataFrame, index: DataFrame, campaign: str, by: int | Column, out: str = "shifted") -> DataFrame:
-    """Move ``campaign`` ``by`` positions along the row's market calendar (back when negative).
-
-    NULL when the campaign is NULL or not in the calendar, or when the step leaves the calendar.
-    """
+def position_of(cal: Column, campaign: Column) -> Column:
+    """1-based position of ``campaign`` in the calendar; 0 when absent, NULL when the campaign is NULL."""
+    return F.array_position(F.transform(cal, lambda e: e["campnumber"]), campaign)
+
+
+def entry_at(cal: Column, campaign: Column, by: Column | int = 0) -> Column:
+    """The calendar entry ``by`` positions after ``campaign`` (before when negative); NULL outside the calendar."""
     step = F.lit(by) if isinstance(by, int) else by
-    tmp = f"_{out}_from"
-    shifted = attach_position(df, index, campaign, tmp)
-    return attach_at_position(shifted, index, F.col(tmp) + step, campaign_out=out).drop(tmp)
+    pos = position_of(cal, campaign)
+    return F.when(pos > 0, F.get(cal, pos - F.lit(1) + step))
+
+
+def shift_campaign(df: DataFrame, calendars: DataFrame, campaign: str, by: int | Column, out: str = "shifted") -> DataFrame:
+    """Move ``campaign`` ``by`` positions along the row's market calendar (back when negative)."""
+    w = attach_calendar(df, calendars)
+    return w.withColumn(out, entry_at(F.col(CALENDAR), F.col(campaign), by)["campnumber"])
 
 
-def attach_campaign_end(df: DataFrame, index: DataFrame, campaign: str, out: str = "enddate") -> DataFrame:
-    """Add the calendar end date of ``campaign`` in the row's market (NULL when absent)."""
-    name = f"_calend_{out}"
-    cal = _cal(index, name)
-    joined = df.join(cal, (df["dataset"] == F.col(f"{name}.dataset")) & (F.col(campaign) == F.col(f"{name}.campnumber")), "left")
-    return joined.select(df["*"], F.col(f"{name}.enddate").alias(out))
+def attach_campaign_end(df: DataFrame, calendars: DataFrame, campaign: str, out: str = "enddate",
+                        by: int | Column = 0) -> DataFrame:
+    """Add the end date of ``campaign`` (moved ``by`` positions) in the row's market calendar."""
+    w = attach_calendar(df, calendars)
+    return w.withColumn(out, entry_at(F.col(CALENDAR), F.col(campaign), by)["enddate"])
 
 
 def day_after_text(enddate: Column) -> Column:
@@ -78,12 +69,9 @@ def day_after_text(enddate: Column) -> Column:
 def previous_campaigns(calendar: DataFrame, campaign: str, steps: int = 2) -> DataFrame:
     """Per market: ``dataset, pc1 .. pc<steps>``, the campaigns 1..steps positions before ``campaign``.
 
-    One window per market over the calendar (``lag`` in campaign order), kept
-    for the row of ``campaign``: at most one row per market, NULL where the
-    calendar starts later. Markets whose calendar lacks ``campaign`` get no row
-    (a left join then gives NULLs).
+    One row per market; NULLs where the calendar lacks ``campaign`` or starts later.
     """
-    w = Window.partitionBy("dataset").orderBy("campnumber")
-    lags = [F.lag("campnumber", k).over(w).alias(f"pc{k}") for k in range(1, steps + 1)]
-    out = calendar.select("dataset", "campnumber", *lags).where(F.col("campnumber") == F.lit(campaign)).drop("campnumber")
-    return bounded_broadcast(out)
+    cals = market_calendars(calendar)
+    cols = [entry_at(F.col("calendar"), F.lit(campaign), -k)["campnumber"].alias(f"pc{k}") for k in range(1, steps + 1)]
+    # One row per market of the size-checked calendar arrays.
+    return F.broadcast(cals.select("dataset", *cols))

@@ -18,9 +18,7 @@ from salesladder.context import (
 )
 from salesladder.operators.accounts import campaign_parts as add_campaign_parts
 from salesladder.operators.accounts import normalize_accounts as clean_accounts
-from salesladder.operators.calendar import (
-    attach_campaign_end, campaign_index, day_after_text, previous_campaigns,
-)
+from salesladder.operators.calendar import attach_campaign_end, day_after_text, market_calendars, previous_campaigns
 from salesladder.operators.calendar import shift_campaign as shift_along_calendar
 from salesladder.operators.ladder import attach_bands, ladder_bands
 from salesladder.operators.ladder import next_threshold as next_threshold_of
@@ -163,14 +161,14 @@ def next_threshold(spark: SparkSession, base: str) -> DataFrame:
 def campaign_end_lookup(spark: SparkSession, base: str) -> DataFrame:
     """End date of each rep's open campaign in its market's calendar and the day after as text."""
     acc = read_table(spark, base, "kpi_accounts").select("dataset", "accountnumber", "currcamp")
-    w = attach_campaign_end(acc, campaign_index(read_table(spark, base, "campaign_calendar")), "currcamp")
+    w = attach_campaign_end(acc, market_calendars(read_table(spark, base, "campaign_calendar")), "currcamp")
     return w.select("dataset", "accountnumber", "currcamp", "enddate", day_after_text(F.col("enddate")).alias("next_day_txt"))
 
 
 def shift_campaign(spark: SparkSession, base: str, by: int = -1) -> DataFrame:
     """Each rep's open campaign moved ``by`` campaigns along its market's calendar."""
     acc = read_table(spark, base, "kpi_accounts").select("dataset", "accountnumber", "currcamp")
-    w = shift_along_calendar(acc, campaign_index(read_table(spark, base, "campaign_calendar")), "currcamp", by, out="shifted")
+    w = shift_along_calendar(acc, market_calendars(read_table(spark, base, "campaign_calendar")), "currcamp", by, out="shifted")
     return w.select("dataset", "accountnumber", "currcamp", "shifted")
 
 

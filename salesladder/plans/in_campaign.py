@@ -21,7 +21,7 @@ from salesladder.context import (
 )
 from salesladder.functions.campaigns import campaign_month, quarter_pos, two_digits
 from salesladder.operators.accounts import normalize_accounts
-from salesladder.operators.calendar import attach_at_position, attach_position, campaign_index, day_after_text, shift_campaign
+from salesladder.operators.calendar import CALENDAR, attach_calendar, day_after_text, entry_at, market_calendars
 from salesladder.operators.ladder import attach_bands, ladder_bands, next_threshold, tier_for_amount
 from salesladder.operators.sales import (
     amount_for, attach_campaign_sales, attach_inactivity_boundary, attach_invoice_summary, flag_recent_invoice,
@@ -120,7 +120,7 @@ def previous_cycle_value(curr: Column) -> Column:
 
 # ---- K3: achieved sales --------------------------------------------------------------
 
-def with_achieved_sales(acc: DataFrame, t: Tables, index: DataFrame, curr: Column, out: str = "achieved_now") -> DataFrame:
+def with_achieved_sales(acc: DataFrame, t: Tables, calendars: DataFrame, curr: Column, out: str = "achieved_now") -> DataFrame:
     """Add cycle-to-date award sales: closed campaigns of the cycle plus the open campaign's invoices.
 
     The closed part sums campaign sales (raw key) from ``start`` to the last
@@ -132,7 +132,8 @@ def with_achieved_sales(acc: DataFrame, t: Tables, index: DataFrame, curr: Colum
     per-account summaries joined on the raw key (the journal summary is reused
     when the row already carries it).
     """
-    w = shift_campaign(acc, index, "lastcampend", -1, out="_lce_prev")
+    w = attach_calendar(acc, calendars)
+    w = w.withColumn("_lce_prev", entry_at(F.col(CALENDAR), F.col("lastcampend"), -1)["campnumber"])
     loa = F.col("loatoassign")
     p = quarter_pos(campaign_month("lastcampend"))
     lce = F.col("lastcampend")
@@ -175,7 +176,7 @@ def with_tier_and_gap(acc: DataFrame, t: Tables, curr: Column, ach: Column, tier
 
 # ---- K6: new segment date --------------------------------------------------------------
 
-def with_new_segment_date(acc: DataFrame, index: DataFrame, curr: Column, out: str = "segment_date_now") -> DataFrame:
+def with_new_segment_date(acc: DataFrame, calendars: DataFrame, curr: Column, out: str = "segment_date_now") -> DataFrame:
     """Add the day after the end of the campaign that closes the qualification period, as ``yyyyMMdd``.
 
     The target is the open campaign moved ``ahead`` campaigns along the
@@ -189,9 +190,9 @@ def with_new_segment_date(acc: DataFrame, index: DataFrame, curr: Column, out: s
         F.when(loa == 0, 2).when(loa == 1, 1).when(loa == 2, 0)
         .when(curr >= 5, 2).when(q == 0, 2).when(q == 1, 1).otherwise(0)
     )
-    w = attach_position(acc, index, "currcamp", "_cc_ord")
-    w = attach_at_position(w, index, F.col("_cc_ord") + ahead, enddate_out="_target_end")
-    return w.withColumn(out, day_after_text(F.col("_target_end"))).drop("_cc_ord", "_target_end")
+    w = attach_calendar(acc, calendars)
+    target = entry_at(F.col(CALENDAR), F.col("currcamp"), ahead)
+    return w.withColumn(out, day_after_text(target["enddate"]))
 
 
 # ---- standalone KPI jobs (stored inputs) -----------------------------------------------
@@ -214,7 +215,7 @@ def previous_cycle(t: Tables, ctx: RunContext) -> DataFrame:
 
 def achieved_sales(t: Tables, ctx: RunContext) -> DataFrame:
     """K3 from the stored current cycle."""
-    w = with_achieved_sales(_with_stored(t, [CURR_CYCLE]), t, campaign_index(t.campaign_calendar), F.col("curr_cycl_id_nr"))
+    w = with_achieved_sales(_with_stored(t, [CURR_CYCLE]), t, market_calendars(t.campaign_calendar), F.col("curr_cycl_id_nr"))
     return snapshot_shape(w, F.col("achieved_now"))
 
 
@@ -232,7 +233,7 @@ def next_level_gap(t: Tables, ctx: RunContext) -> DataFrame:
 
 def new_segment_date(t: Tables, ctx: RunContext) -> DataFrame:
     """K6 from the stored current cycle; ``kpi_val_nr`` is NULL."""
-    w = with_new_segment_date(_with_stored(t, [CURR_CYCLE]), campaign_index(t.campaign_calendar), F.col("curr_cycl_id_nr"))
+    w = with_new_segment_date(_with_stored(t, [CURR_CYCLE]), market_calendars(t.campaign_calendar), F.col("curr_cycl_id_nr"))
     return snapshot_shape(w, null_money(), F.col("segment_date_now"))
 
 
@@ -254,13 +255,13 @@ def in_campaign_kpis(t: Tables, ctx: RunContext) -> DataFrame:
     cycle, and tier and gap use this run's achieved sales. Rows are returned
     even when the value is NULL.
     """
-    index = campaign_index(t.campaign_calendar)
+    calendars = market_calendars(t.campaign_calendar)
     w = with_current_cycle(work_list(t), t, ctx, keep_invoice_summary=True)
     curr = F.col("cycle_now")
     w = w.withColumn("prev_now", previous_cycle_value(curr))
-    w = with_achieved_sales(w, t, index, curr)
+    w = with_achieved_sales(w, t, calendars, curr)
     w = with_tier_and_gap(w, t, curr, F.col("achieved_now"))
-    w = with_new_segment_date(w, index, curr)
+    w = with_new_segment_date(w, calendars, curr)
     values = {
         CURR_CYCLE: ("cycle_now", None),
         PREV_CYCLE: ("prev_now", None),

@@ -25,7 +25,7 @@ def market_calendars(calendar: DataFrame) -> DataFrame:
     arrays = calendar.groupBy("dataset").agg(
         F.array_sort(F.collect_list(F.struct("campnumber", "enddate"))).alias("calendar")
     )
-    return bounded_broadcast(arrays)
+    return bounded_broadcast(arrays, source=calendar)
 
 
 def attach_calendar(df: DataFrame, calendars: DataFrame, out: str = CALENDAR) -> DataFrame:

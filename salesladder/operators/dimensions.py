@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 DIMENSION_ROW_LIMIT = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
+def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT, source: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+
+    ``source`` is the table ``df`` is derived from when the derivation never
+    grows it (a filter, a projection, a per-key fold into arrays): counting
+    the source then bounds ``df`` without running the derivation (a scan
+    instead of a shuffle).
+    """
+    n = (source if source is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -19,7 +19,7 @@ def ladder_bands(ladder: DataFrame) -> DataFrame:
     bands = ladder.groupBy("dataset", "cycle_id").agg(
         F.collect_list(F.struct("rep_segment", "sales_threshold")).alias("bands")
     )
-    return bounded_broadcast(bands)
+    return bounded_broadcast(bands, source=ladder)
 
 
 def attach_bands(df: DataFrame, bands: DataFrame, cycle: Column, out: str = "bands") -> DataFrame:

@@ -20,7 +20,8 @@ def mailplan_roster(reps: DataFrame, groups: DataFrame, mailplan: str) -> DataFr
     """
     in_use = bounded_broadcast(
         groups.where((F.col("status") == 0) & (F.col("mailplan") == F.lit(mailplan)))
-        .select(F.col("dataset").alias("_g_ds"), F.col("level").alias("_g_lvl"), F.col("levelcode").alias("_g_code"))
+        .select(F.col("dataset").alias("_g_ds"), F.col("level").alias("_g_lvl"), F.col("levelcode").alias("_g_code")),
+        source=groups,
     )
     joined = reps.join(
         in_use,

@@ -32,7 +32,7 @@ def market_boundaries(params: DataFrame, as_of: dt.date, parmcode: str = INACTIV
     b = params.where(F.col("parmcode") == F.lit(parmcode)).select(
         "dataset", (midnight_minus + F.expr("INTERVAL 1 SECOND")).alias("boundary")
     )
-    return bounded_broadcast(b)
+    return bounded_broadcast(b, source=params)
 
 
 def attach_inactivity_boundary(df: DataFrame, boundaries: DataFrame) -> DataFrame:

@@ -57,3 +57,20 @@ def test_repeated_result_keys_fail(spark, small_dir):
     rows = t.kpi_snapshot.limit(3)
     with pytest.raises(RepeatedKeyError):
         upsert_snapshot(t.kpi_snapshot, rows.unionByName(rows))
+
+
+def test_written_layout_is_partitioned(spark, small_dir):
+    out = _fresh("layout")
+    runs.close_campaign_job(spark, small_dir, out=out)
+    assert os.path.isdir(os.path.join(out, "kpi_snapshot", "dataset=M1"))
+    assert os.path.isdir(os.path.join(out, "kpi_history", "dataset=M1", "campaign=2021-09"))
+    assert os.path.isdir(os.path.join(out, "kpi_history", "dataset=M3", "campaign=2020-01"))
+
+
+def test_repeated_results_write_nothing(spark, small_dir):
+    out = _fresh("repeated")
+    t = load_tables(spark, small_dir)
+    rows = t.kpi_snapshot.limit(5)
+    with pytest.raises(RepeatedKeyError):
+        runs.upsert_snapshot_job(spark, small_dir, out=out, results=rows.unionByName(rows))
+    assert not os.path.exists(os.path.join(out, "kpi_snapshot"))

@@ -13,6 +13,7 @@ Decisions where the map leaves behaviour open:
   they are not converted.
 * charge lines and tax lines are numbered from 1 within each array.
 * grand total = subtotal + all shipping amounts (tax is not added).
+* an amount that does not fit ``decimal(18,2)`` becomes NULL instead of failing the whole batch.
 * priority is HIGH when any shipping title contains ``next day`` or
   ``express`` (case-insensitive), else NORMAL.
 * channel data: the priority entry first, then one entry per discount code.
@@ -82,11 +83,11 @@ def order_header(docs: DataFrame) -> DataFrame:
 def line_amount(line: Column) -> Column:
     unit = line["price_set"]["presentment_money"]["amount"]
     discount = F.coalesce(line["total_discount_set"]["shop_money"]["amount"], F.lit(0).cast(MONEY))
-    return (unit * line["quantity"] - discount).cast(MONEY)
+    return (unit * line["quantity"] - discount).try_cast(MONEY)
 
 
 def offer_price(amount: Column, quantity: Column) -> Column:
-    return F.round(F.try_divide(amount, quantity), 2).cast(MONEY)
+    return F.round(F.try_divide(amount, quantity), 2).try_cast(MONEY)
 
 
 # ---- M2, M3, M6: lines and their taxes ---------------------------------------------------------
@@ -210,9 +211,9 @@ def number_order_lines(docs: DataFrame) -> DataFrame:
 def grand_total() -> Column:
     shipping = F.aggregate(
         _arr(_doc("shipping_lines")), F.lit(0).cast("decimal(38,2)"),
-        lambda acc, s: (acc + F.coalesce(s["price_set"]["presentment_money"]["amount"], F.lit(0))).cast("decimal(38,2)"),
+        lambda acc, s: (acc + F.coalesce(s["price_set"]["presentment_money"]["amount"], F.lit(0))).try_cast("decimal(38,2)"),
     )
-    return (_doc("subtotal_price") + shipping).cast(MONEY)
+    return (_doc("subtotal_price") + shipping).try_cast(MONEY)
 
 
 def order_grand_total(docs: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ from salesladder.operators.upsert import (
 )
 from salesladder.plans import close, in_campaign, reappoint
 from salesladder.session import scratch_folder
-from salesladder.sources.schemas import KPI_HISTORY, KPI_SNAPSHOT
 from salesladder.sources.sinks import stage, write_history, write_snapshot
 from salesladder.sources.tables import Tables, load_tables
 
@@ -67,34 +66,54 @@ def reappoint_reps(spark: SparkSession, t: Tables, ctx: RunContext, out: str) ->
     return results
 
 
+def latest_results(staged: list[DataFrame]) -> DataFrame:
+    """Snapshot rows from the results of several closes: per key, the row of the latest close.
+
+    Each element of ``staged`` is one close's results, in close order.
+    """
+    tagged = [history_to_snapshot(r).withColumn("_step", F.lit(i)) for i, r in enumerate(staged)]
+    everything = tagged[0]
+    for r in tagged[1:]:
+        everything = everything.unionByName(r)
+    cols = [c for c in everything.columns if c != "_step"]
+    return everything.groupBy(*SNAPSHOT_KEY).agg(F.max_by(F.struct(*cols), "_step").alias("_row")).select("_row.*")
+
+
 def replay_closes(spark: SparkSession, t: Tables, ctx: RunContext, last: str, out: str) -> DataFrame:
     """Backfill: close ``ctx.mailplan`` campaign by campaign from the model start to ``last``.
 
-    Each close reads the snapshot and history the previous one wrote. The
-    campaigns come from the calendar (a bounded list: a few per year). Returns
-    every close's emitted rows.
+    Each close reads the state the previous ones left: the input tables with
+    the staged results of every earlier close applied (the latest value per
+    snapshot key; history rows of distinct campaigns). Results are staged per
+    close, which cuts the lineage; the snapshot and history are written once,
+    at the end, instead of once per close. The campaigns come from the calendar
+    (a bounded list: twelve a year). Returns every close's emitted rows.
     """
     campaigns = [
         r["campnumber"]
         for r in t.campaign_calendar.where(F.col("campnumber").between(ctx.model_start, last))
         .select("campnumber").distinct().orderBy("campnumber").collect()
     ]
-    state = t
-    staged = []
+    staged: list[DataFrame] = []
     for c in campaigns:
-        step_out = os.path.join(out, f"close-{c}")
-        results = close_campaign(spark, state, ctx.with_(campaign=c), step_out)
-        staged.append(results)
-        state = state.replace(
-            kpi_snapshot=spark.read.schema(KPI_SNAPSHOT).parquet(os.path.join(step_out, "kpi_snapshot")).select(*KPI_SNAPSHOT.fieldNames()),
-            kpi_history=spark.read.schema(KPI_HISTORY).parquet(os.path.join(step_out, "kpi_history")).select(*KPI_HISTORY.fieldNames()),
-        )
+        state = t
+        if staged:
+            done = staged[0]
+            for r in staged[1:]:
+                done = done.unionByName(r)
+            state = t.replace(
+                kpi_snapshot=upsert_snapshot(t.kpi_snapshot, latest_results(staged), checked=False),
+                kpi_history=upsert_history(t.kpi_history, done, checked=False),
+            )
+        staged.append(stage(spark, close.chained_close(state, ctx.with_(campaign=c)), os.path.join(out, f"close-{c}")))
     if not staged:
         return spark.createDataFrame([], close.chained_close(t, ctx.with_(campaign=ctx.model_start)).schema)
-    result = staged[0]
+    done = staged[0]
     for r in staged[1:]:
-        result = result.unionByName(r)
-    return result
+        done = done.unionByName(r)
+    write_snapshot(spark, upsert_snapshot(t.kpi_snapshot, latest_results(staged)), os.path.join(out, "kpi_snapshot"))
+    write_history(spark, upsert_history(t.kpi_history, done), os.path.join(out, "kpi_history"))
+    return done
 
 
 # ---- jobs over a folder of tables -----------------------------------------------------------

@@ -60,12 +60,18 @@ def close_history_facts(w: DataFrame, history: DataFrame, ctx: RunContext) -> Da
     }).drop("_hist")
 
 
-def close_state(t: Tables, ctx: RunContext, sales: bool = True, history: bool = True, ladder: bool = True) -> DataFrame:
-    """One wide row per roster rep with everything the three close steps read."""
+def close_state(t: Tables, ctx: RunContext, sales: bool = True, history: bool = True, ladder: bool = True,
+                fail_on_repeats: bool = True) -> DataFrame:
+    """One wide row per roster rep with everything the three close steps read.
+
+    A snapshot key stored twice fails the job, since the value looked up would
+    be ambiguous; the tier step on its own takes the largest value instead
+    (``fail_on_repeats=False``), as its pivot always did.
+    """
     _require_close(ctx)
     prevs = previous_campaigns(t.campaign_calendar, ctx.campaign, 2)
     w = mailplan_roster(t.rep_master, t.sales_groups, ctx.mailplan).join(prevs, "dataset", "left")
-    w = attach_kpis(w, t.kpi_snapshot, CLOSE_CODES, key="accountnumber", presence=True)
+    w = attach_kpis(w, t.kpi_snapshot, CLOSE_CODES, key="accountnumber", presence=True, fail_on_repeats=fail_on_repeats)
     if history:
         w = close_history_facts(w, t.kpi_history, ctx)
     if sales:
@@ -178,7 +184,7 @@ def qualified_sales_close(t: Tables, ctx: RunContext) -> DataFrame:
 
 def segment_close(t: Tables, ctx: RunContext) -> DataFrame:
     """K9 on the stored snapshot."""
-    w = close_state(t, ctx, sales=False)
+    w = close_state(t, ctx, sales=False, fail_on_repeats=False)
     return step_rows(segment_step(w, ctx), "sg", ctx)
 
 

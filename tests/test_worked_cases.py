@@ -180,3 +180,13 @@ def test_repeated_snapshot_key_fails_a_lookup(spark):
     t = tables(spark, kpi_accounts=[account("1", 4, "2021-06")], kpi_snapshot=[row, row])
     with pytest.raises(Exception):
         in_campaign.previous_cycle(t, RunContext()).collect()
+
+
+def test_repeated_key_fails_the_close_but_not_the_tier_step(spark):
+    reps = [("1", 7, 0, EMPTY)]
+    row = snap("1", "CURR_CYCL_ID_NR", 3)
+    t = _close_tables(spark, reps, [snap("1", "SEGMENT", 2), row, row])
+    ctx = RunContext(mailplan="MP1", campaign="2021-06")
+    with pytest.raises(Exception):
+        close.qualified_sales_close(t, ctx).collect()
+    assert close.segment_close(t, ctx).count() == 1

@@ -13,7 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesladder.context import NEW_SEGMENT_DATE
 
 KEY = ["dataset", "accountnumber"]
 
@@ -58,11 +57,6 @@ def pivot_kpis(snapshot: DataFrame, codes: Iterable[str], text_codes: Iterable[s
     )
 
 
-def pivot_all(snapshot: DataFrame, codes: Iterable[str]) -> DataFrame:
-    """The wide snapshot with the date text of the new-segment-date code, as a report."""
-    return pivot_kpis(snapshot, codes, text_codes=[NEW_SEGMENT_DATE])
-
-
 def attach_kpis(df: DataFrame, snapshot: DataFrame, codes: Iterable[str], key: str = "account_key",
                 presence: bool = False, fail_on_repeats: bool = False) -> DataFrame:
     """Left-join stored values of ``codes`` onto ``df`` by market and trimmed key; a missing row gives NULL."""

@@ -74,3 +74,19 @@ def test_repeated_results_write_nothing(spark, small_dir):
     with pytest.raises(RepeatedKeyError):
         runs.upsert_snapshot_job(spark, small_dir, out=out, results=rows.unionByName(rows))
     assert not os.path.exists(os.path.join(out, "kpi_snapshot"))
+
+
+def test_kpi_script_branches(spark, small_dir):
+    """With a mail plan the scripts return the close rows; without one, the reappointment rows."""
+    from salesladder.plans import close
+
+    t = load_tables(spark, small_dir)
+    for code, closing, resetting in (
+        ("QLFD_SLS_AMT", close.qualified_sales_close, reappoint.qualified_sales_reappoint),
+        ("SEGMENT", close.segment_close, reappoint.segment_reappoint),
+        ("FT_SGMT_LVL_CD", close.first_time_segment_close, reappoint.first_time_segment_reappoint),
+    ):
+        with_plan = reappoint.history_kpi(t, close.DEFAULT_CLOSE, code)
+        without = reappoint.history_kpi(t, RunContext(), code)
+        assert with_plan.exceptAll(closing(t, close.DEFAULT_CLOSE)).count() == 0
+        assert without.exceptAll(resetting(t)).count() == 0 and resetting(t).exceptAll(without).count() == 0

@@ -21,7 +21,7 @@ Decisions where the map leaves behaviour open:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -270,11 +270,15 @@ def order_defaults(docs: DataFrame, defaults: Mapping[str, str] | None = None) -
 
 # ---- M13: the whole map ---------------------------------------------------------------------------
 
-def normalize_orders(docs: DataFrame, defaults: Mapping[str, str] | None = None) -> DataFrame:
-    """The target document of every valid delivery, one row in, one row out."""
+def normalize_orders(docs: DataFrame, defaults: Mapping[str, str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The target document of every delivery row, one row in, one row out.
+
+    ``keep`` names input columns carried through unchanged after ``msg_seq``.
+    """
     d = _defaults(defaults)
     return docs.select(
         "msg_seq",
+        *keep,
         *header_columns()[:1],
         F.col("target_order_id").alias("targetOrderId"),
         *header_columns()[1:],

@@ -98,19 +98,22 @@ def serialize_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def documents_and_rejects(batch: DataFrame) -> DataFrame:
-    """One row per delivery: ``msg_seq, valid, targetOrderId, doc`` plus the delivery columns of invalid rows."""
-    parsed = parsing.with_parsed(batch)
-    valid = parsed.where(F.col("valid"))
-    docs = mapping.serialize_orders(mapping.normalize_orders(valid)).select(
-        "msg_seq", F.lit(True).alias("valid"), "targetOrderId", "doc",
-        F.lit(None).cast("timestamp_ntz").alias("received_at"), F.lit(None).cast("string").alias("market_code"),
-        F.lit(None).cast("string").alias("target_order_id"), F.lit(None).cast("string").alias("payload"),
-    )
-    rejects = parsed.where(~F.col("valid")).select(
-        "msg_seq", F.lit(False).alias("valid"), F.lit(None).cast("string").alias("targetOrderId"),
-        F.lit(None).cast("string").alias("doc"), "received_at", "market_code", "target_order_id", "payload",
+    """One row per delivery: ``msg_seq, valid, targetOrderId, doc`` plus the delivery columns of invalid rows.
+
+    A single projection over all deliveries (no filter), so each payload is
+    parsed once; ``doc`` is NULL for invalid rows and the delivery columns are
+    NULL for valid ones.
+    """
+    carried = ["valid", "received_at", "market_code", "target_order_id", "payload"]
+    norm = mapping.normalize_orders(parsing.with_parsed(batch), keep=carried)
+    body = [c for c in norm.columns if c not in ["msg_seq", *carried]]
+    valid = F.col("valid")
+    return norm.select(
+        "msg_seq", "valid",
+        F.when(valid, F.col("targetOrderId")).alias("targetOrderId"),
+        F.when(valid, F.to_json(F.struct(*body))).alias("doc"),
+        *[F.when(~valid, F.col(c)).alias(c) for c in carried[1:]],
     )
-    return docs.unionByName(rejects)
 
 
 def write_outputs(spark: SparkSession, both: DataFrame, documents_dir: str, quarantine_dir: str, index_dir: str) -> None:

@@ -1,8 +1,9 @@
 """Parsing of delivered web-shop order documents.
 
 Each payload is parsed once into Spark's semi-structured VARIANT
-(``try_parse_json``) and the ``detail`` member is then cast to the declared
-document schema. The cast works field by field: a member of an unexpected
+(``try_parse_json``, as the single element of an array so that trailing text
+is rejected) and the ``detail`` member is then cast to the declared document
+schema. The cast works field by field: a member of an unexpected
 type becomes NULL on its own (a quoted quantity ``"7"`` is read as 7, a
 quoted amount as its exact decimal), so one odd field never invalidates the
 document. A payload that is not one JSON object with an object ``detail`` is
@@ -19,14 +20,30 @@ from salesladder.sources.schemas import ORDER_DETAIL
 DELIVERY_COLUMNS = ["msg_seq", "received_at", "market_code", "target_order_id", "payload"]
 
 
-def detail_of(payload: Column) -> Column:
-    """The typed ``detail`` struct of a payload, NULL when the payload is not a valid document."""
-    return F.try_variant_get(F.try_parse_json(payload), "$.detail", ORDER_DETAIL.simpleString())
+def parsed_payload(payload: Column) -> Column:
+    """The payload parsed as the only element of a JSON array (NULL when it is not valid JSON).
+
+    Wrapping in ``[...]`` makes trailing text or a second value after the
+    first one a parse error (or a second element), so only a payload that is
+    exactly one JSON value passes.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+
+
+def detail_of(parsed: Column) -> Column:
+    """The typed ``detail`` struct of a parsed payload; NULL unless it is one object with an object ``detail``."""
+    single = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(parsed, "$[0].detail", ORDER_DETAIL.simpleString()))
 
 
 def with_parsed(deliveries: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``doc`` (typed detail) and ``valid`` to each delivery row; nothing is dropped."""
-    return deliveries.withColumn("doc", detail_of(F.col(payload))).withColumn("valid", F.col("doc").isNotNull())
+    parsed = deliveries.withColumn("_parsed", parsed_payload(F.col(payload)))
+    return (
+        parsed.withColumn("doc", detail_of(F.col("_parsed")))
+        .drop("_parsed")
+        .withColumn("valid", F.col("doc").isNotNull())
+    )
 
 
 def _count(arr: Column) -> Column:
@@ -58,10 +75,24 @@ def parse_orders(deliveries: DataFrame) -> DataFrame:
 
 
 def invalid_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Deliveries whose payload is not a valid document, all five columns unchanged."""
-    return with_parsed(deliveries).where(~F.col("valid")).select(*DELIVERY_COLUMNS)
+    """Deliveries whose payload is not a valid document, all five columns unchanged.
+
+    The rows are kept by a generator over a one-element array rather than a
+    filter: the optimizer would push a filter below the parse and parse each
+    payload twice.
+    """
+    p = with_parsed(deliveries)
+    row = F.struct(*[F.col(c) for c in DELIVERY_COLUMNS])
+    return p.select(F.inline(F.filter(F.array(row), lambda _: F.col("doc").isNull())))
 
 
 def valid_documents(deliveries: DataFrame) -> DataFrame:
-    """Valid deliveries with their typed ``doc``; redeliveries stay separate rows."""
-    return with_parsed(deliveries).where(F.col("valid")).drop("payload", "valid")
+    """Valid deliveries with their typed ``doc``; redeliveries stay separate rows.
+
+    Invalid rows are dropped by exploding a one-element array of the parsed
+    document with NULLs filtered out, so each payload is parsed exactly once
+    (a filter on validity would be pushed below the parse and repeat it).
+    """
+    p = with_parsed(deliveries)
+    others = [c for c in p.columns if c not in ("payload", "valid", "doc")]
+    return p.select(*others, F.explode(F.filter(F.array(F.col("doc")), lambda d: d.isNotNull())).alias("doc"))

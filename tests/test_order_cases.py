@@ -79,14 +79,18 @@ def test_validity_and_odd_fields(spark):
         '{"detail": [1, 2]}',
         '[1, 2]',
         '{"other": {}}',
+        '{"detail": {}} trailing text',
+        '{"detail": {}}{"detail": {}}',
+        '  {"detail": {}}  ',
+        '{"detail": {}}, null',
     ])
     parsed = {r.msg_seq: r for r in parsing.parse_orders(d).collect()}
-    assert [parsed[i].valid for i in range(5)] == [False, True, False, False, False]
+    assert [parsed[i].valid for i in range(9)] == [False, True, False, False, False, False, False, True, False]
     assert parsed[1].order_id == "4000000054280" and parsed[1].customer_id is None and parsed[1].line_count == 1
     assert parsed[1].shipping_count == 0 and parsed[0].line_count is None
     lines = mapping.order_lines(parsing.valid_documents(d)).collect()
     assert [r.orderedQuantity for r in lines] == [7]
-    assert sorted(r.msg_seq for r in parsing.invalid_deliveries(d).collect()) == [0, 2, 3, 4]
+    assert sorted(r.msg_seq for r in parsing.invalid_deliveries(d).collect()) == [0, 2, 3, 4, 5, 6, 8]
 
 
 def test_channel_data_and_numbering(spark):

@@ -16,7 +16,6 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesladder.operators import orders as mapping
@@ -56,9 +55,9 @@ def start_order_stream(spark: SparkSession, source_dir: str, out: str, checkpoin
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parsed = parsing.with_parsed(reader.parquet(source_dir))
-    documents = mapping.serialize_orders(mapping.normalize_orders(parsed.where(F.col("valid"))))
-    rejects = parsed.where(~F.col("valid")).select(*SHOP_ORDERS.fieldNames())
+    deliveries = reader.parquet(source_dir)
+    documents = mapping.serialize_orders(mapping.normalize_orders(parsing.valid_documents(deliveries)))
+    rejects = parsing.invalid_deliveries(deliveries)
 
     def sink(df: DataFrame, name: str) -> StreamingQuery:
         w = (

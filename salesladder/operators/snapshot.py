@@ -130,3 +130,13 @@ def changed(old: Column, new: Column, rule: str, keep_if: Column | None = None)
 def changed_rows(df: DataFrame, old: str, new: str, rule: str, keep_if: Column | None = None) -> DataFrame:
     """Rows whose value changed under ``rule``, or that ``keep_if`` forces."""
     return df.where(changed(F.col(old), F.col(new), rule, keep_if))
+
+
+def carry_forward(df: DataFrame, snapshot: DataFrame, history: DataFrame, kpi_cd: str, previous_campaign: Column,
+                  key: str = "accountnumber") -> DataFrame:
+    """Add ``stored_value`` (the snapshot value of ``kpi_cd``) and ``prev_log``, the log stored for exactly
+    ``previous_campaign`` — never taken from another campaign, so a missing row gives NULL.
+    """
+    w = attach_kpis(df, snapshot, [kpi_cd], key=key).withColumnRenamed(code_column(kpi_cd), "stored_value")
+    return attach_history(w, history, kpi_cd, previous_campaign, value_out="_carried_value", log_out="prev_log",
+                          key=key).drop("_carried_value")

@@ -33,6 +33,7 @@ from salesladder.operators.sales import sales_in_account_range as range_sales_of
 from salesladder.operators.sales import trailing_sales as trailing_sales_of
 from salesladder.operators.snapshot import attach_history as history_of
 from salesladder.operators.snapshot import attach_kpis as kpis_of
+from salesladder.operators.snapshot import carry_forward as carried
 from salesladder.operators.snapshot import changed, pivot_kpis as pivot_of
 from salesladder.operators.snapshot import require_kpis as required_of
 from salesladder.sources.tables import read_table, scan_market as scan_one_market
@@ -76,9 +77,8 @@ def carry_forward(spark: SparkSession, base: str, mailplan: str = MAILPLAN, camp
     """Stored value of ``kpi_cd`` and its log stored for exactly the campaign before the close."""
     prevs = previous_campaigns(read_table(spark, base, "campaign_calendar"), campaign, 1)
     w = mailplan_roster(spark, base, mailplan).join(prevs, "dataset", "left")
-    w = kpis_of(w, read_table(spark, base, "kpi_snapshot"), [kpi_cd], key="accountnumber")
-    w = history_of(w, read_table(spark, base, "kpi_history"), kpi_cd, F.col("pc1"), log_out="prev_log")
-    return w.select("dataset", "accountnumber", F.col(kpi_cd.lower()).alias("stored_value"), "prev_log")
+    w = carried(w, read_table(spark, base, "kpi_snapshot"), read_table(spark, base, "kpi_history"), kpi_cd, F.col("pc1"))
+    return w.select("dataset", "accountnumber", "stored_value", "prev_log")
 
 
 def changed_rows(spark: SparkSession, base: str, rule: str = "nvl") -> DataFrame:

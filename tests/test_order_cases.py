@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from salesladder.operators import orders as mapping
 from salesladder.sources import orders as parsing
@@ -130,3 +133,20 @@ def test_upserts_replace_with_nulls_and_are_idempotent(spark):
     assert sorted(map(str, h1.collect())) == sorted(map(str, h2.collect()))
     assert sorted(((r.campaign, r.kpi_value) for r in h1.collect()), key=str) == sorted(
         [("2021-05", Decimal("2.00")), ("2021-06", None), (None, Decimal("4.00"))], key=str)
+
+
+money = st.decimals(min_value=Decimal("-500.00"), max_value=Decimal("5000.00"), places=2, allow_nan=False)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.integers(-3, 50), money, st.one_of(st.none(), money)), min_size=1, max_size=60))
+def test_line_amounts_match_decimal_arithmetic(spark, lines):
+    payload = {"detail": {"line_items": [line(q, float(u), None if d is None else float(d)) for q, u, d in lines]}}
+    docs = parsing.valid_documents(deliveries(spark, [payload]))
+    got = [(r.orderedLineAmount, r.offerNetPrice) for r in mapping.order_line_discounts(docs).orderBy("line_pos").collect()]
+    want = []
+    for q, u, d in lines:
+        amount = (u * q - (d or Decimal(0))).quantize(Decimal("0.01"))
+        offer = None if q == 0 else (amount / q).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        want.append((amount, offer))
+    assert got == want

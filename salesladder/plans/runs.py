@@ -23,7 +23,8 @@ from salesladder.operators.upsert import (
 )
 from salesladder.plans import close, in_campaign, reappoint
 from salesladder.session import scratch_folder
-from salesladder.sources.sinks import stage, write_history, write_snapshot
+from salesladder.sources.schemas import KPI_SNAPSHOT
+from salesladder.sources.sinks import read_partitioned, stage, write_history, write_snapshot
 from salesladder.sources.tables import Tables, load_tables
 
 CHANGE_COLUMNS = ["dataset", "accountnumber", "kpi_cd", "campaign", "kpi_value", "kpi_log"]
@@ -116,6 +117,18 @@ def replay_closes(spark: SparkSession, t: Tables, ctx: RunContext, last: str, ou
     return done
 
 
+def refresh_and_close(spark: SparkSession, t: Tables, ctx: RunContext, out: str) -> DataFrame:
+    """In-campaign refresh, then the close of ``ctx.mailplan`` on the refreshed snapshot.
+
+    The order the KPI scripts assume: cycles are rolled by the refresh before
+    the close grades sales on them. Writes ``out/refresh`` and ``out/close``;
+    returns the close's emitted rows.
+    """
+    refresh_kpis(spark, t, ctx, os.path.join(out, "refresh"))
+    refreshed = read_partitioned(spark, os.path.join(out, "refresh", "kpi_snapshot"), KPI_SNAPSHOT)
+    return close_campaign(spark, t.replace(kpi_snapshot=refreshed), ctx, os.path.join(out, "close"))
+
+
 # ---- jobs over a folder of tables -----------------------------------------------------------
 
 def refresh_kpis_job(spark: SparkSession, base: str, out: str | None = None, ctx: RunContext | None = None) -> DataFrame:
@@ -136,6 +149,12 @@ def replay_closes_job(spark: SparkSession, base: str, out: str | None = None, ct
                          _out(spark, out, "replay_closes"))
 
 
+def refresh_and_close_job(spark: SparkSession, base: str, out: str | None = None, ctx: RunContext | None = None) -> DataFrame:
+    """Refresh at 2021-11-15, then close 2021-10 for mail plan MP1."""
+    return refresh_and_close(spark, load_tables(spark, base), ctx or RunContext(mailplan="MP1", campaign="2021-10"),
+                             _out(spark, out, "refresh_and_close"))
+
+
 def upsert_snapshot_job(spark: SparkSession, base: str, out: str | None = None, results: DataFrame | None = None) -> DataFrame:
     """Apply results (default: this run's current cycles) to the snapshot; returns the written snapshot.
 

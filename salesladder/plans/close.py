@@ -229,12 +229,15 @@ def _tables(spark, base: str) -> Tables:
 
 
 def qualified_sales_close_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
+    """Qualified sales at the close (mail plan MP1, campaign 2021-09 unless given)."""
     return qualified_sales_close(_tables(spark, base), ctx or DEFAULT_CLOSE)
 
 
 def segment_close_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
+    """Tier at the close (mail plan MP1, campaign 2021-09 unless given)."""
     return segment_close(_tables(spark, base), ctx or DEFAULT_CLOSE)
 
 
 def first_time_segment_close_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
+    """First-time tier marks at the close (mail plan MP1, campaign 2021-09 unless given)."""
     return first_time_segment_close(_tables(spark, base), ctx or DEFAULT_CLOSE)

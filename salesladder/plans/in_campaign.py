@@ -293,28 +293,35 @@ def _tables(spark, base: str) -> Tables:
 
 
 def current_cycle_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
+    """Current cycle of every work-list rep, tables read from ``base`` (run date 2021-11-15 unless given)."""
     return current_cycle(_tables(spark, base), ctx or RunContext())
 
 
 def previous_cycle_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
+    """Previous cycle of every work-list rep from the stored current cycle."""
     return previous_cycle(_tables(spark, base), ctx or RunContext())
 
 
 def achieved_sales_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
+    """Cycle-to-date award sales of every work-list rep from the stored current cycle."""
     return achieved_sales(_tables(spark, base), ctx or RunContext())
 
 
 def achieved_segment_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
+    """Tier reached by every work-list rep from stored cycle and achieved sales."""
     return achieved_segment(_tables(spark, base), ctx or RunContext())
 
 
 def next_level_gap_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
+    """Sales gap to the next tier of every work-list rep from stored cycle and achieved sales."""
     return next_level_gap(_tables(spark, base), ctx or RunContext())
 
 
 def new_segment_date_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
+    """Date the next tier takes effect for every work-list rep, from the stored cycle."""
     return new_segment_date(_tables(spark, base), ctx or RunContext())
 
 
 def rep_tier_status_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
+    """Tier and gap side by side for every work-list rep (the entry report)."""
     return rep_tier_status(_tables(spark, base), ctx or RunContext())

@@ -19,8 +19,8 @@ from salesladder.llm.tables import keep
 
 BLOCK_ROWS = 1000
 
-# Given a batch and two arrays of row positions, tells which of these pairs are linked.
-PairTest = Callable[[pd.DataFrame, np.ndarray, np.ndarray], np.ndarray]
+# Given rows, returns a function that tells for two arrays of row positions which of the pairs are linked.
+PairTest = Callable[[pd.DataFrame], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -42,13 +42,14 @@ def _linked_rows(rows: pd.DataFrame, test: PairTest) -> pd.DataFrame:
     task, block, across = (rows[c].to_numpy() for c in ("task", "block", "across"))
     n, step = len(rows), 1
     found_a, found_b = [], []
+    linked = test(rows)
     left = np.arange(n)
     while left.size:
         left = left[left < n - step]
         left = left[task[left] == task[left + step]]
         pair = left[~across[left] | (block[left] != block[left + step])]
         if pair.size:
-            pair = pair[test(rows, pair, pair + step)]
+            pair = pair[linked(pair, pair + step)]
             found_a.append(pair)
             found_b.append(pair + step)
         step += 1
@@ -61,11 +62,12 @@ def _linked_rows(rows: pd.DataFrame, test: PairTest) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[hit], "root": ids[local_roots(n, a, b)[hit]], "links": links[hit].astype(np.int64)})
 
 
-def link_within_keys(members: DataFrame, test: PairTest, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def link_within_keys(members: DataFrame, test: PairTest, details: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Link rows that share a ``key`` and pass ``test``.
 
-    ``members`` has ``key`` long, ``id`` long, ``weight`` long (how many equal
-    rows the row stands for) and whatever ``test`` reads. Returns ``id``,
+    ``members`` has ``key`` long, ``id`` long and ``weight`` long (how many equal
+    rows the row stands for). ``details`` has further columns for ``test`` by
+    ``id``; they join only rows that share a key with another. Returns ``id``,
     ``root`` (a linked or connected row's id, the lowest there) and ``links``
     (weight of the partners found there), one row per id, key and pair of
     blocks with a link. Keys with more than ``block_rows`` rows are cut into
@@ -80,8 +82,10 @@ def link_within_keys(members: DataFrame, test: PairTest, block_rows: int = BLOCK
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .withColumn("across", F.col("block") != F.col("other"))
         .withColumn("task", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")))
-        .drop("key", "rows", "blocks", "other")
+        .drop("rows", "blocks", "other")
     )
+    if details is not None:
+        dealt = dealt.join(details, "id")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None

@@ -10,7 +10,7 @@ Rows that meet under a segment value are checked on all 64 bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -70,9 +70,9 @@ def _ball(table: int, value: Column, bits: int) -> Column:
     return F.transform(zeros, lambda bit: F.xxhash64(F.lit(table), value.bitwiseOR(bit)))
 
 
-def _near(rows: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    prints = rows["id"].to_numpy()
-    return np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= MAX_BITS
+def _near(rows: pd.DataFrame) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    prints = rows["id"].to_numpy().view(np.uint64)
+    return lambda a, b: np.bitwise_count(prints[a] ^ prints[b]) <= MAX_BITS
 
 
 def group_fingerprints(prints: DataFrame) -> DataFrame:

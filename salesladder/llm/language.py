@@ -123,34 +123,44 @@ class WordScores:
         return self.table[np.fromiter(map(self.places.__getitem__, words), int, len(words))]
 
 
-def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
-    """The language of each word on the path with the highest sum of scores less ``penalty`` for each switch."""
+def one_language(scores: np.ndarray, penalty: float) -> int:
+    """The language of a text in which no stretch gains enough in another one to pay for a switch, else -1."""
     main = int(scores.sum(axis=0).argmax())
     gain = np.cumsum(scores - scores[:, [main]], axis=0)
     lowest = np.minimum.accumulate(np.vstack([np.zeros(scores.shape[1]), gain[:-1]]), axis=0)
-    if (gain - lowest).max() <= penalty / 2:  # no stretch gains enough in another language to pay for a switch
+    return main if (gain - lowest).max() <= penalty / 2 else -1
+
+
+def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
+    """The languages of a text's words with the highest sum of scores less ``penalty`` for each switch (Viterbi)."""
+    main = one_language(scores, penalty) if len(scores) else 0
+    if main >= 0:
         return np.full(len(scores), main)
-    total, back = scores[0].copy(), np.empty(scores.shape, np.int32)
-    own = np.arange(scores.shape[1])
-    for i in range(1, len(scores)):
-        top = int(total.argmax())
-        switched = total[top] - penalty
-        stay = total >= switched
-        back[i] = np.where(stay, own, top)
-        total = np.where(stay, total, switched) + scores[i]
-    path = np.empty(len(scores), int)
-    path[-1] = total.argmax()
-    for i in range(len(scores) - 1, 0, -1):
-        path[i - 1] = back[i, path[i]]
+    rows = iter(scores.tolist())
+    total = next(rows)
+    bits = [1 << i for i in range(len(total))]
+    switches = []  # word, language to come from, and the set of languages that are better reached from it
+    for i, row in enumerate(rows, 1):
+        top = max(total)
+        floor = top - penalty
+        if min(total) < floor:
+            switches.append((i, total.index(top), sum([b for t, b in zip(total, bits) if t < floor])))
+            total = [(t if t > floor else floor) + x for t, x in zip(total, row)]
+        else:
+            total = [t + x for t, x in zip(total, row)]
+    path, end, language = np.empty(len(scores), int), len(scores), total.index(max(total))
+    for i, top, moved in reversed(switches):
+        if moved >> language & 1:
+            path[i:end] = language
+            end, language = i, top
+    path[:end] = language
     return path
 
 
-def label_text(words: list[str], known: WordScores) -> dict:
+def label_text(words: list[str], path: np.ndarray, languages: list[str]) -> dict:
     """Main language, its share of the letters, and the spans of a text's words."""
-    languages = known.model.languages
     if not words or not languages:
         return {"lang": UNKNOWN, "score": 0.0, "spans": []}
-    path = best_path(known.of(words))
     letters = np.bincount(path, [len(w) for w in words], len(languages))
     first = np.flatnonzero(np.append(True, np.diff(path) != 0))
     spans = [{"lang": languages[path[a]], "first_word": int(a), "n_words": int(b - a)}
@@ -170,7 +180,7 @@ def language_spans(model: LanguageModel, text: Column) -> Column:
             for at in range(0, len(texts), 200):
                 part = [_WORD.findall((t or "").lower()) for t in texts.iloc[at:at + 200]]
                 known.prepare(set().union(*part))
-                out += [label_text(words, known) for words in part]
+                out += [label_text(words, best_path(known.of(words)), known.model.languages) for words in part]
             yield pd.DataFrame(out, columns=["lang", "score", "spans"])
 
     kind = "lang string, score double, spans array<struct<lang:string, first_word:int, n_words:int>>"

@@ -144,6 +144,8 @@ def match_texts(texts: pd.Series, tests: TestWindows) -> pd.DataFrame:
     if len(tests.words) and at > len(starts):
         shard, starts = np.concatenate(parts), np.array(starts)
         places, window = find_in_shard(shard, tests)
+        if not places.size:
+            return pd.DataFrame({"n_words": n_words, "n_hit": n_hit, "matches": matches})
         change = np.bincount(places, minlength=at + 1) - np.bincount(places + tests.lengths[window], minlength=at + 1)
         n_hit = np.add.reduceat((np.cumsum(change)[:at] > 0).astype(np.int64), starts)
         for place, item, offset, words in _longest(places, window, tests).sort_values(["place", "item"]).itertuples(index=False):

@@ -108,8 +108,9 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """Pairs ``a`` and ``b`` of distinct lines within ``edits`` edits, each pair once.
 
     ``lines`` has ``id`` (a hash that names equal lines alike) and ``line``. Only
-    lines that meet another one under a key fetch their text, and the comparison is
-    part of the join, so that no pair leaves it but similar ones.
+    lines that meet another one under a key fetch their text. Spark's thresholded
+    distance is part of the join, so that no pair leaves it but similar ones, and
+    the band of ``edit_distance_within`` then verifies each of them.
     """
     long_ = lines.where(F.length("line") >= MIN_CHARS)
     keyed = keep(long_.select("id", _units(F.col("line")).alias("units"))
@@ -121,14 +122,16 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     found = keep(index.join(met.select("key").distinct(), "key", "left_semi"), "line-index")
     wanted = met.select(F.col("a").alias("id")).union(found.select("b")).distinct()
     texts = keep(long_.join(bounded_broadcast(keep(wanted, "line-ids")), "id").groupBy("id").agg(F.first("line").alias("line"))
-                 .select("id", F.split("line", "").alias("chars"), _letter_counts(F.col("line")).alias("letters")), "line-texts")
-    left = met.join(texts.select(F.col("id").alias("a"), F.col("chars").alias("chars_a"), F.col("letters").alias("letters_a")), "a")
-    right = found.join(texts.select(F.col("id").alias("b"), F.col("chars").alias("chars_b"), F.col("letters").alias("letters_b")), "b")
+                 .withColumn("letters", _letter_counts(F.col("line"))), "line-texts")
+    left = met.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"), F.col("letters").alias("letters_a")), "a")
+    right = found.join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"), F.col("letters").alias("letters_b")), "b")
     # An edit changes two of the counts by one each at most, which rules out most pairs at little cost.
     apart = sum((F.abs(F.col("letters_a")[i] - F.col("letters_b")[i]) for i in range(len(FREQUENT_LETTERS))), F.lit(0))
     near = left.join(right, (left.key == right.key) & (F.col("a") != F.col("b")) & (apart <= 2 * edits)
-                     & edit_distance_within(F.col("chars_a"), F.col("chars_b"), edits))
-    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                     & (F.levenshtein("line_a", "line_b", edits) >= 0))
+    checked = (near.select("a", "b", F.split("line_a", "").alias("chars_a"), F.split("line_b", "").alias("chars_b"))
+               .where(edit_distance_within(F.col("chars_a"), F.col("chars_b"), edits)))
+    return checked.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:

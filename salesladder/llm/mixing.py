@@ -9,6 +9,7 @@ in a seeded order.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,7 +57,7 @@ def route_words(capacity: dict[tuple, int], quotas: dict[str | None, float], rep
     the path of least cost, which may take words back from one source to give
     them to another.
     """
-    patterns, sources = list(capacity), list(quotas)
+    patterns, nothing = list(capacity), object()  # None names a source
     flow = {(p, s): 0.0 for p in patterns for s in p if s in quotas}
     used = {p: 0.0 for p in patterns}
     need = dict(quotas)
@@ -73,11 +74,11 @@ def route_words(capacity: dict[tuple, int], quotas: dict[str | None, float], rep
         cost = {p: room(p)[1] for p in patterns if room(p)[0] > tiny}
         reach: dict = {}
         queue = sorted(cost, key=lambda p: (cost[p], str(p)))
-        best = None
+        best = nothing
         for start in queue:  # cheapest first; exchanges between sources cost nothing
             frontier = [start]
-            reach.setdefault(start, (None, start))
-            while frontier and best is None:
+            reach.setdefault(start, (nothing, start))
+            while frontier and best is nothing:
                 p = frontier.pop(0)
                 for s in p:
                     if s not in need or ("source", s) in reach:
@@ -90,16 +91,16 @@ def route_words(capacity: dict[tuple, int], quotas: dict[str | None, float], rep
                         if flow.get((q, s), 0.0) > tiny and q not in reach:
                             reach[q] = (s, start)
                             frontier.append(q)
-            if best is not None:
+            if best is not nothing:
                 break
-        if best is None:
+        if best is nothing:
             return used
         path, s = [], best
         while True:
             p, start = reach["source", s]
             path.append((p, s))
             back = reach[p][0]
-            if back is None:
+            if back is nothing:
                 break
             path.append((p, back))
             s = back
@@ -110,31 +111,36 @@ def route_words(capacity: dict[tuple, int], quotas: dict[str | None, float], rep
         need[best] -= amount
 
 
+def membership_pattern(sources: Column) -> Column:
+    """The set of sources that hold a document, as JSON text; NULL is a source like any other."""
+    return F.to_json(F.array_sort(F.array_distinct(sources)))
+
+
 def _seeded_order(doc_id: Column, seed: int) -> Column:
     """A number of 62 bits that orders documents at random but alike in every run."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 2)
 
 
-def _cutoffs(sized: DataFrame, rest: dict[tuple, float]) -> dict[tuple, int]:
+def _cutoffs(sized: DataFrame, rest: dict[str, float]) -> dict[str, int]:
     """For each pattern the place in the seeded order up to which documents add up closest to ``rest`` words.
 
     A histogram of the order finds the bin where the sum is reached; only that
     bin's documents are then summed one by one.
     """
     spark = sized.sparkSession
-    bins = sized.groupBy("sources", F.shiftright("place", 50).alias("bin")).agg(F.sum("size").alias("words"))
-    before = Window.partitionBy("sources").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = sized.groupBy("pattern", F.shiftright("place", 50).alias("bin")).agg(F.sum("size").alias("words"))
+    before = Window.partitionBy("pattern").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     summed = bins.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
-    wanted = spark.createDataFrame([(list(p), float(w)) for p, w in rest.items()], "wanted_of array<string>, wanted double")
-    edge = (summed.join(F.broadcast(wanted), F.col("sources") == F.col("wanted_of"))
+    wanted = spark.createDataFrame(list(rest.items()), "wanted_of string, wanted double")
+    edge = (summed.join(F.broadcast(wanted), F.col("pattern") == F.col("wanted_of"))
             .where("before <= wanted and wanted < before + words")
             .select("wanted_of", "bin", "before", "wanted"))  # one bin for each pattern
-    running = Window.partitionBy("sources").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    inside = (sized.join(F.broadcast(edge), (F.col("sources") == F.col("wanted_of")) & (F.shiftright("place", 50) == F.col("bin")))
+    running = Window.partitionBy("pattern").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    inside = (sized.join(F.broadcast(edge), (F.col("pattern") == F.col("wanted_of")) & (F.shiftright("place", 50) == F.col("bin")))
               .withColumn("sum", F.col("before") + F.sum("size").over(running))
-              .groupBy("sources", "bin").agg(F.max(F.expr("if(sum - size / 2 <= wanted, place, null)")).alias("last")))
+              .groupBy("pattern", "bin").agg(F.max(F.expr("if(sum - size / 2 <= wanted, place, null)")).alias("last")))
     # Without a document taken, the cut lies just before the bin.
-    return {tuple(r["sources"]): r["last"] if r["last"] is not None else (r["bin"] << 50) - 1 for r in inside.collect()}
+    return {r["pattern"]: r["last"] if r["last"] is not None else (r["bin"] << 50) - 1 for r in inside.collect()}
 
 
 def mix_plan(docs: DataFrame, sources: Column, weights: Sequence[float] = (3, 1, 2), ratio: float = 1.5,
@@ -142,16 +148,18 @@ def mix_plan(docs: DataFrame, sources: Column, weights: Sequence[float] = (3, 1,
     """How often to take each document so that every source gets its target words.
 
     ``sources`` is an array column: the sources that hold a document. Returns
-    ``rules`` with a row per membership pattern (``sources``, ``times``,
+    ``rules`` with a row per membership pattern (``pattern``, ``times``,
     ``cutoff``: documents up to it in the seeded order are taken once more) and
     ``targets`` with a row per source (``source``, ``source_size``, ``target``).
     One row per pattern and source passes through the driver, never documents.
     """
     spark = docs.sparkSession
-    sized = keep(docs.select("doc_id", F.array_sort(F.array_distinct(sources)).alias("sources"),
+    sized = keep(docs.select("doc_id", membership_pattern(sources).alias("pattern"),
                              word_count(F.col("text")).alias("size"), _seeded_order(F.col("doc_id"), seed).alias("place")),
                  "mix-sizes")
-    capacity = {tuple(r["sources"]): r["words"] for r in sized.groupBy("sources").agg(F.sum("size").alias("words")).collect()}
+    summed = sized.groupBy("pattern").agg(F.sum("size").alias("words")).collect()
+    text = {tuple(json.loads(r["pattern"])): r["pattern"] for r in summed}
+    capacity = {tuple(json.loads(r["pattern"])): r["words"] for r in summed}
     sizes: dict[str | None, int] = {}
     for pattern, words in capacity.items():
         for s in pattern:
@@ -160,9 +168,9 @@ def mix_plan(docs: DataFrame, sources: Column, weights: Sequence[float] = (3, 1,
     used = route_words(capacity, targets, repeats)
     times = {p: min(repeats, int((used[p] + 1e-3) // capacity[p])) if capacity[p] else 0 for p in capacity}
     rest = {p: used[p] - times[p] * capacity[p] for p in capacity if times[p] < repeats}
-    cut = _cutoffs(sized, {p: w for p, w in rest.items() if w >= 0.5}) if capacity else {}
-    rules = spark.createDataFrame([(list(p), times[p], cut.get(p, -1)) for p in capacity],
-                                  "sources array<string>, times int, cutoff long")
+    cut = _cutoffs(sized, {text[p]: float(w) for p, w in rest.items() if w >= 0.5}) if capacity else {}
+    rules = spark.createDataFrame([(text[p], times[p], cut.get(text[p], -1)) for p in capacity],
+                                  "pattern string, times int, cutoff long")
     goals = spark.createDataFrame([(s, sizes[s], targets[s]) for s in targets],
                                   "source string, source_size long, target double")
     return rules, goals
@@ -170,9 +178,9 @@ def mix_plan(docs: DataFrame, sources: Column, weights: Sequence[float] = (3, 1,
 
 def with_repetitions(docs: DataFrame, sources: Column, rules: DataFrame, name: str, seed: int = 7) -> DataFrame:
     """``docs`` with the integer column ``name``: how often the mix takes each document."""
-    rule = rules.select(F.col("sources").alias(f"{name}_of"), F.col("times").alias(f"{name}_times"), F.col("cutoff").alias(f"{name}_cut"))
+    rule = rules.select(F.col("pattern").alias(f"{name}_of"), F.col("times").alias(f"{name}_times"), F.col("cutoff").alias(f"{name}_cut"))
     more = (_seeded_order(F.col("doc_id"), seed) <= F.col(f"{name}_cut")).cast("int")
-    return (docs.join(F.broadcast(rule), F.array_sort(F.array_distinct(sources)) == F.col(f"{name}_of"), "left")
+    return (docs.join(F.broadcast(rule), membership_pattern(sources) == F.col(f"{name}_of"), "left")
             .withColumn(name, F.coalesce(F.col(f"{name}_times") + more, F.lit(0)))
             .drop(f"{name}_of", f"{name}_times", f"{name}_cut"))
 

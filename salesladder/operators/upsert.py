@@ -39,11 +39,14 @@ def check_unique(results: DataFrame, key: Sequence[str], what: str = "results")
 
 
 def _null_safe_anti(left: DataFrame, right_keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` whose key (compared NULL-safely) is not among ``right_keys``."""
+    """Rows of ``left`` whose key (compared NULL-safely) is not among ``right_keys``.
+
+    Empty text and NULL are one key: a partitioned table stores both in the same folder.
+    """
     r = right_keys.select(*[F.col(k).alias(f"_k_{k}") for k in key])
     cond = None
     for k in key:
-        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        c = F.nullif(F.col(k), F.lit("")).eqNullSafe(F.nullif(F.col(f"_k_{k}"), F.lit("")))
         cond = c if cond is None else cond & c
     return left.join(r, cond, "left_anti")
 

@@ -1,7 +1,7 @@
 -- Clearing of the first-time tier mark for work-list reps in a new-rep cycle that carry one.
 SELECT k.dataset,
        ltrim(k.accountnumber, ' ') AS accountnumber,
-       NULLIF(k.currcamp, '') AS campaign,
+       k.currcamp AS campaign,
        CAST(NULL AS DECIMAL(18,2)) AS kpi_value,
        CAST(NULL AS VARCHAR) AS kpi_log
   FROM kpi_accounts k

@@ -42,8 +42,12 @@ def null_text() -> Column:
 
 
 def work_list(t: Tables) -> DataFrame:
-    """The normalized work list (raw key, trimmed ``account_key``, empty markers as NULL)."""
-    return normalize_accounts(t.kpi_accounts)
+    """The normalized work list (raw key, trimmed ``account_key``, empty markers as NULL).
+
+    ``stored_campaign`` keeps the open campaign as stored, empty text included;
+    results carry it, while the rules read the cleaned ``currcamp``.
+    """
+    return normalize_accounts(t.kpi_accounts.withColumn("stored_campaign", F.col("currcamp")))
 
 
 def snapshot_shape(df: DataFrame, value: Column, text: Column | None = None) -> DataFrame:
@@ -52,7 +56,7 @@ def snapshot_shape(df: DataFrame, value: Column, text: Column | None = None) ->
         F.col("account_key").alias("accountnumber"),
         value.cast(MONEY).alias("kpi_val_nr"),
         (text if text is not None else null_text()).cast("string").alias("kpi_val_txt"),
-        F.col("currcamp").alias("campaign"),
+        F.col("stored_campaign").alias("campaign"),
     )
 
 
@@ -241,7 +245,7 @@ def rep_tier_status(t: Tables, ctx: RunContext) -> DataFrame:
     """Tier reached and gap to the next tier per work-list rep, from the stored cycle and achieved sales."""
     w = with_tier_and_gap(_with_stored(t, [CURR_CYCLE, ACHIEVED_SALES]), t, F.col("curr_cycl_id_nr"), F.col("achvd_sls_amt"))
     return w.select(
-        "dataset", F.col("account_key").alias("accountnumber"), F.col("currcamp").alias("campaign"),
+        "dataset", F.col("account_key").alias("accountnumber"), F.col("stored_campaign").alias("campaign"),
         F.col("tier_now").cast("int").alias("achieved_segment"), F.col("gap_now").alias("next_level_gap"),
     )
 
@@ -280,7 +284,7 @@ def in_campaign_kpis(t: Tables, ctx: RunContext) -> DataFrame:
         for nr, txt in [values[code]]
     ])
     return w.select(
-        "dataset", F.col("account_key").alias("accountnumber"), F.col("currcamp").alias("campaign"),
+        "dataset", F.col("account_key").alias("accountnumber"), F.col("stored_campaign").alias("campaign"),
         F.inline(rows),
     ).select("dataset", "accountnumber", "kpi_cd", "kpi_val_nr", "kpi_val_txt", "campaign")
 

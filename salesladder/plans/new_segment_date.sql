@@ -25,5 +25,5 @@ SELECT t.dataset,
        (SELECT strftime(c2.enddate + 1, '%Y%m%d')
           FROM cal c1 JOIN cal c2 ON c2.dataset = c1.dataset AND c2.ord = c1.ord + t.ahead
          WHERE c1.dataset = t.dataset AND c1.campnumber = t.cc) AS kpi_val_txt,
-       t.cc AS campaign
+       t.currcamp AS campaign
   FROM tgt t

@@ -15,5 +15,5 @@ SELECT dataset,
                  WHEN curr = 1 THEN 4
                  ELSE curr - 1 END AS DECIMAL(18,2)) AS kpi_val_nr,
        CAST(NULL AS VARCHAR) AS kpi_val_txt,
-       NULLIF(currcamp, '') AS campaign
+       currcamp AS campaign
   FROM acc

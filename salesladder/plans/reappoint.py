@@ -3,7 +3,7 @@
 A work-list rep whose stored current cycle is a new-rep cycle (>= 5) gets
 qualified sales 0 and tier 1 for its open campaign, with no change filter,
 and a stored first-time tier mark is cleared. Accounts are returned trimmed;
-``campaign`` is the open campaign (empty means NULL).
+``campaign`` is the open campaign as stored.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def _new_rep_state(t: Tables, codes: list[str]) -> DataFrame:
 
 def _reset_rows(w: DataFrame, value) -> DataFrame:
     return w.select(
-        "dataset", F.col("account_key").alias("accountnumber"), F.col("currcamp").alias("campaign"),
+        "dataset", F.col("account_key").alias("accountnumber"), F.col("stored_campaign").alias("campaign"),
         F.lit(value).cast(MONEY).alias("kpi_value"), F.lit(None).cast("string").alias("kpi_log"),
     )
 
@@ -76,7 +76,7 @@ def first_time_segment_manual(t: Tables, ctx: RunContext) -> DataFrame:
     value = F.when(curr >= 5, F.lit(None)).when(first, seg).otherwise(old).cast(MONEY)
     w = w.withColumn("kpi_value", value).where(changed(old, F.col("kpi_value"), "null_safe"))
     return w.select(
-        "dataset", F.col("account_key").alias("accountnumber"), F.col("currcamp").alias("campaign"),
+        "dataset", F.col("account_key").alias("accountnumber"), F.col("stored_campaign").alias("campaign"),
         "kpi_value", F.lit(None).cast("string").alias("kpi_log"),
     )
 
@@ -91,7 +91,7 @@ def reappointment_rows(t: Tables, ctx: RunContext | None = None) -> DataFrame:
                  F.col("ft_sgmt_lvl_cd").isNotNull().alias("emit")),
     )
     return (
-        w.select("dataset", F.col("account_key").alias("accountnumber"), F.col("currcamp").alias("campaign"), F.inline(rows))
+        w.select("dataset", F.col("account_key").alias("accountnumber"), F.col("stored_campaign").alias("campaign"), F.inline(rows))
         .where(F.col("emit"))
         .select("dataset", "accountnumber", "kpi_cd", "campaign", "kpi_value", F.lit(None).cast("string").alias("kpi_log"))
     )

@@ -2,7 +2,7 @@
 WITH q AS (
     SELECT k.dataset,
            ltrim(k.accountnumber, ' ') AS accountnumber,
-           NULLIF(k.currcamp, '') AS campaign,
+           k.currcamp AS campaign,
            CAST(0 AS DECIMAL(18,2)) AS kpi_value,
            CAST(NULL AS VARCHAR) AS kpi_log
       FROM kpi_accounts k
@@ -12,7 +12,7 @@ WITH q AS (
 ), s AS (
     SELECT k.dataset,
            ltrim(k.accountnumber, ' ') AS accountnumber,
-           NULLIF(k.currcamp, '') AS campaign,
+           k.currcamp AS campaign,
            CAST(1 AS DECIMAL(18,2)) AS kpi_value,
            CAST(NULL AS VARCHAR) AS kpi_log
       FROM kpi_accounts k
@@ -22,7 +22,7 @@ WITH q AS (
 ), f AS (
     SELECT k.dataset,
            ltrim(k.accountnumber, ' ') AS accountnumber,
-           NULLIF(k.currcamp, '') AS campaign,
+           k.currcamp AS campaign,
            CAST(NULL AS DECIMAL(18,2)) AS kpi_value,
            CAST(NULL AS VARCHAR) AS kpi_log
       FROM kpi_accounts k

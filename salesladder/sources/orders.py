@@ -17,22 +17,24 @@ from pyspark.sql import functions as F
 
 from salesladder.sources.schemas import ORDER_DETAIL
 
+END_MARK = "end of payload"
 DELIVERY_COLUMNS = ["msg_seq", "received_at", "market_code", "target_order_id", "payload"]
 
 
 def parsed_payload(payload: Column) -> Column:
     """The payload parsed as the only element of a JSON array (NULL when it is not valid JSON).
 
-    Wrapping in ``[...]`` makes trailing text or a second value after the
-    first one a parse error (or a second element), so only a payload that is
-    exactly one JSON value passes.
+    The payload is followed by a marker as the array's last element, so text or a
+    second value behind it is a parse error or moves the marker, and only a
+    payload that is exactly one JSON value passes.
     """
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END_MARK}"]')))
 
 
 def detail_of(parsed: Column) -> Column:
     """The typed ``detail`` struct of a parsed payload; NULL unless it is one object with an object ``detail``."""
-    single = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    marked = F.try_variant_get(parsed, "$[1]", "string") == F.lit(END_MARK)
+    single = marked & F.try_variant_get(parsed, "$[2]", "variant").isNull()
     return F.when(single, F.try_variant_get(parsed, "$[0].detail", ORDER_DETAIL.simpleString()))
 
 

@@ -24,6 +24,8 @@ from salesladder.session import scratch_folder
 from salesladder.sources import orders as parsing
 from salesladder.sources.schemas import SHOP_ORDERS
 
+FILES_PER_BATCH = 1000
+
 
 @dataclass
 class OrderStream:
@@ -42,19 +44,14 @@ class OrderStream:
 
 
 def start_order_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True,
-                       file_glob: str | None = None) -> OrderStream:
+                       max_files_per_trigger: int = FILES_PER_BATCH, available_now: bool = True) -> OrderStream:
     """Start the streaming order job over Parquet delivery files arriving in the folder ``source_dir``.
 
     Documents go to ``out/documents``, invalid deliveries to ``out/quarantine``;
-    checkpoints live under ``checkpoint``. ``file_glob`` restricts the files
-    picked up (for example one table's file in a folder holding several tables).
+    checkpoints live under ``checkpoint``. A backlog is worked off in batches of
+    ``max_files_per_trigger`` files.
     """
-    reader = spark.readStream.schema(SHOP_ORDERS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SHOP_ORDERS).option("maxFilesPerTrigger", max_files_per_trigger)
     deliveries = reader.parquet(source_dir)
     documents = mapping.serialize_orders(mapping.normalize_orders(parsing.valid_documents(deliveries)))
     rejects = parsing.invalid_deliveries(deliveries)
@@ -83,7 +80,8 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 def normalize_orders_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Run the stream over the deliveries under ``base`` until all have arrived; return the documents."""
     out = out or scratch_folder(spark, "order_stream")
-    query = start_order_stream(spark, base, os.path.join(out, "output"), os.path.join(out, "checkpoint"),
-                               file_glob="shop_orders.parquet")
+    # As a pattern the path may name a single file, which a stream can't take directly, or a folder of part files.
+    table = os.path.join(base, "{shop_orders}.parquet")
+    query = start_order_stream(spark, table, os.path.join(out, "output"), os.path.join(out, "checkpoint"))
     query.awaitTermination()
     return read_documents(spark, os.path.join(out, "output"))

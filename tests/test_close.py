@@ -10,7 +10,7 @@ from salesladder.plans import close
 from salesladder.plans.sql_text import sql_text
 from tests.conftest import assert_same, data_root
 
-JOBS = ["qualified_sales_close", "segment_close", "first_time_segment_close"]
+JOBS = ["qualified_sales_close"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

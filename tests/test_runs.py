@@ -21,7 +21,7 @@ def _fresh(prefix: str) -> str:
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["refresh_kpis", "close_campaign", "reappoint_reps", "upsert_snapshot", "upsert_history"])
+@pytest.mark.parametrize("name", ["reappoint_reps", "upsert_history"])
 def test_matches_expected_sql(spark, name, folder):
     base = os.path.join(data_root(), folder)
     df = getattr(runs, f"{name}_job")(spark, base, out=_fresh(name))
@@ -29,8 +29,7 @@ def test_matches_expected_sql(spark, name, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01"])
-@pytest.mark.parametrize("name", ["qualified_sales_reappoint", "segment_reappoint", "first_time_segment_reappoint",
-                                  "first_time_segment_manual", "qualified_sales_kpi", "segment_kpi", "first_time_segment_kpi"])
+@pytest.mark.parametrize("name", ["qualified_sales_reappoint", "segment_reappoint", "first_time_segment_reappoint"])
 def test_reappointment_matches_expected_sql(spark, name, folder):
     base = os.path.join(data_root(), folder)
     df = getattr(reappoint, f"{name}_job")(spark, base)

@@ -129,8 +129,9 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     apart = sum((F.abs(F.col("letters_a")[i] - F.col("letters_b")[i]) for i in range(len(FREQUENT_LETTERS))), F.lit(0))
     near = left.join(right, (left.key == right.key) & (F.col("a") != F.col("b")) & (apart <= 2 * edits)
                      & (F.levenshtein("line_a", "line_b", edits) >= 0))
-    checked = (near.select("a", "b", F.split("line_a", "").alias("chars_a"), F.split("line_b", "").alias("chars_b"))
-               .where(edit_distance_within(F.col("chars_a"), F.col("chars_b"), edits)))
+    # Stored, so that a line is split once and not again at each step of the comparison.
+    spelled = keep(near.select("a", "b", F.split("line_a", "").alias("chars_a"), F.split("line_b", "").alias("chars_b")), "line-spelling")
+    checked = spelled.where(edit_distance_within(F.col("chars_a"), F.col("chars_b"), edits))
     return checked.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

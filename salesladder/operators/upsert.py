@@ -77,8 +77,8 @@ def upsert_history(history: DataFrame, results: DataFrame, checked: bool = True)
     res = _typed(results, KPI_HISTORY)
     if checked:
         check_unique(res, HISTORY_KEY, "history results")
-    touched = bounded_broadcast(res.select(F.col("dataset").alias("_t_ds"), F.col("campaign").alias("_t_c")).distinct())
-    in_part = F.col("dataset").eqNullSafe(F.col("_t_ds")) & F.col("campaign").eqNullSafe(F.col("_t_c"))
+    touched = bounded_broadcast(res.select(F.col("dataset").alias("_t_ds"), F.nullif(F.col("campaign"), F.lit("")).alias("_t_c")).distinct())
+    in_part = F.col("dataset").eqNullSafe(F.col("_t_ds")) & F.nullif(F.col("campaign"), F.lit("")).eqNullSafe(F.col("_t_c"))
     untouched = history.join(touched, in_part, "left_anti")
     in_touched = history.join(touched, in_part, "left_semi")
     replaced = _null_safe_anti(in_touched, res, HISTORY_KEY)

@@ -103,16 +103,23 @@ def _find_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield flush(rows, pieces)
 
 
-def suffix_array(data: bytes, depth: int = WINDOW) -> np.ndarray:
-    """Places of all suffixes in the order of their first ``depth`` bytes (at least), by two-stage sorting."""
+def suffix_array(data: bytes, depth: int = WINDOW, starts: np.ndarray | None = None) -> np.ndarray:
+    """Places of suffixes in the order of their first ``depth`` bytes (at least), by two-stage sorting.
+
+    With ``starts``, only those places (and a few more) are put in order.
+    """
     text = np.frombuffer(data, np.uint8)
     n = len(text)
     # A suffix is smaller than its successor if the next different byte is larger; the end counts as smallest.
     differs = np.flatnonzero(text[1:] != text[:-1])
-    following = np.append(differs, n - 1)[np.searchsorted(differs, np.arange(n))]
-    smaller = np.append(text[1:], 0)[following] > text[following]
+    following = np.repeat(np.append(differs, n - 1), np.diff(np.concatenate([[-1], differs, [n - 1]])))
+    smaller = np.flatnonzero(np.append(text[1:], 0)[following] > text[following])
+    if starts is not None:  # a start is induced from the next directly sorted suffix, so no others are needed
+        needed = np.zeros(len(smaller) + 1, bool)
+        needed[np.searchsorted(smaller, starts)] = True
+        smaller = smaller[needed[:-1]]
     letters = data.decode("latin-1")
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda i: letters[i:i + depth]), np.int64)
+    direct = np.array(sorted(smaller.tolist(), key=lambda i: letters[i:i + depth]), np.int64)
     sizes = np.bincount(text[direct], minlength=256)
     direct = np.split(direct, np.cumsum(sizes)[:-1])
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -145,10 +152,11 @@ def repeated_starts(segments: list[bytes], copies: np.ndarray) -> np.ndarray:
     """Places in the joined segments where a window starts that starts elsewhere too, in another segment or a copy of its own."""
     data = b"".join(segments)
     ends = np.cumsum([len(s) for s in segments])
-    places = suffix_array(data)
-    owner = np.searchsorted(ends, places, "right")
-    whole = places + WINDOW <= ends[owner]
-    places, owner = places[whole], owner[whole]
+    owners = np.repeat(np.arange(len(segments)), [len(s) for s in segments])
+    whole = np.arange(len(data)) + WINDOW <= ends[owners]
+    places = suffix_array(data, starts=np.flatnonzero(whole))
+    places = places[whole[places]]
+    owner = owners[places]
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     alike = np.arange(len(places) - 1)  # neighbours whose common prefix is long enough so far
     for at in range(0, WINDOW, 8):

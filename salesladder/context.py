@@ -35,11 +35,13 @@ class RunContext:
     ``as_of`` is the run date (the clock is never read inside a job, so runs
     repeat). ``mailplan`` selects a campaign close when set and the
     reappointment run when ``None``; ``campaign`` is the campaign being closed.
+    ``dataset`` limits the run to one market; the others' stored rows stay as they are.
     """
 
     as_of: dt.date = dt.date(2021, 11, 15)
     mailplan: str | None = None
     campaign: str | None = None
+    dataset: str | None = None
     model_start: str = MODEL_START
     inactivity_parameter: str = INACTIVITY_PARAMETER
 

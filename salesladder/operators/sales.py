@@ -19,8 +19,25 @@ from pyspark.sql import functions as F
 from salesladder.context import INACTIVITY_PARAMETER
 from salesladder.operators.dimensions import bounded_broadcast
 
-def _zero() -> Column:
-    return F.lit(0).cast("decimal(18,2)")
+
+def value_span(df: DataFrame, first: str | Column, last: str | Column) -> tuple:
+    """The smallest ``first`` and the largest ``last`` of all rows: one row, read when the plan is built.
+
+    Used as literal bounds, they let the scan of a fact table skip what no row asks for.
+    """
+    return tuple(df.agg(F.min(first), F.max(last)).first())
+
+
+def in_span(campaign: str, span: tuple) -> Column:
+    """Whether ``campaign`` lies in a span; an empty span admits nothing."""
+    first, last = (F.lit(bound).cast("string") for bound in span)
+    return F.col(campaign).between(first, last)
+
+
+def after_earliest(boundaries: DataFrame) -> Column:
+    """Whether a journal line is later than the earliest boundary of all markets."""
+    earliest = boundaries.agg(F.min("boundary").cast("string")).first()[0]
+    return F.col("invoicedate") > F.lit(earliest).cast("timestamp_ntz")
 
 
 def market_boundaries(params: DataFrame, as_of: dt.date, parmcode: str = INACTIVITY_PARAMETER) -> DataFrame:
@@ -43,7 +60,7 @@ def attach_inactivity_boundary(df: DataFrame, boundaries: DataFrame) -> DataFram
 def recent_invoice_accounts(invoices: DataFrame, boundaries: DataFrame) -> DataFrame:
     """``dataset, invoiceaccount`` having a positive type-1 invoice after the market's boundary."""
     return (
-        invoices.where((F.col("invoicetype") == 1) & (F.col("invoiceamount") > 0))
+        invoices.where((F.col("invoicetype") == 1) & (F.col("invoiceamount") > 0) & after_earliest(boundaries))
         .join(boundaries, "dataset", "inner")
         .where(F.col("invoicedate") > F.col("boundary"))
         .select("dataset", "invoiceaccount")
@@ -77,16 +94,14 @@ def trailing_sales(sales: DataFrame, first: str | None, last: str | None) -> Dat
     )
 
 
-def trailing_sales_by_market(sales: DataFrame, bounds: DataFrame, first: str, last: str) -> DataFrame:
+def trailing_sales_by_market(sales: DataFrame, bounds: DataFrame) -> DataFrame:
     """Like :func:`trailing_sales` with a per-market range: ``bounds`` holds ``dataset, first_c, last_c``.
 
-    ``first`` and ``last`` are literal outer bounds pushed into the scan.
+    The span of all markets' ranges is pushed into the scan.
     """
-    narrowed = sales.where(F.col("campaign") <= F.lit(last))
-    if first is not None:
-        narrowed = narrowed.where(F.col("campaign") >= F.lit(first))
     return (
-        narrowed.join(bounds, "dataset", "inner")
+        sales.where(in_span("campaign", value_span(bounds, "first_c", "last_c")))
+        .join(bounds, "dataset", "inner")
         .where(F.col("campaign").between(F.col("first_c"), F.col("last_c")))
         .groupBy("dataset", F.ltrim("accountnumber").alias("accountnumber"))
         .agg(F.sum("awardsales").cast("decimal(18,2)").alias("total"), F.count(F.lit(1)).alias("rows"))
@@ -113,9 +128,10 @@ def sum_in_range(entries: Column, first: Column, last: Column) -> Column:
     return F.coalesce(total, F.lit(0).cast("decimal(38,2)")).cast("decimal(18,2)")
 
 
-def attach_campaign_sales(df: DataFrame, sales: DataFrame, out: str = "sales_by_campaign", key: str = "accountnumber") -> DataFrame:
-    """Left-join each row's per-campaign sales array (raw key match) as column ``out``."""
-    summary = campaign_sales_summary(sales).select(
+def attach_campaign_sales(df: DataFrame, sales: DataFrame, span: tuple, out: str = "sales_by_campaign",
+                          key: str = "accountnumber") -> DataFrame:
+    """Left-join each row's per-campaign sales array (raw key match) of the campaigns in ``span`` as column ``out``."""
+    summary = campaign_sales_summary(sales.where(in_span("campaign", span))).select(
         F.col("dataset").alias("_s_ds"), F.col("accountnumber").alias("_s_acc"), F.col("by_campaign").alias(out))
     joined = df.join(summary, (F.col("dataset") == F.col("_s_ds")) & (F.col(key) == F.col("_s_acc")), "left")
     return joined.drop("_s_ds", "_s_acc")
@@ -128,21 +144,26 @@ def sales_in_account_range(df: DataFrame, sales: DataFrame, start: str, end: str
     One equi-join with the per-account campaign summary, then an array sum on
     the row itself: no range join and no aggregation after the join.
     """
-    w = attach_campaign_sales(df, sales, out="_by_campaign", key=key)
+    w = attach_campaign_sales(df, sales, value_span(df, start, end), out="_by_campaign", key=key)
     return w.withColumn(out, sum_in_range(F.col("_by_campaign"), F.col(start), F.col(end))).drop("_by_campaign")
 
 
-def invoice_summary(invoices: DataFrame, boundaries: DataFrame | None = None) -> DataFrame:
+def invoice_summary(invoices: DataFrame, span: tuple, boundaries: DataFrame | None = None) -> DataFrame:
     """Per (market, raw account): ``by_purpose`` sums of award sales per booking campaign and ``recent_invoice``.
 
+    Only sums of campaigns in ``span`` are complete; other lines are read only
+    where they are late enough to count as recent.
+
     ``recent_invoice`` is true when a positive type-1 invoice lies after the
     market's boundary (false without a boundary). Lines are summed per booking
     campaign first, so each array is bounded by the campaigns of the time span.
     """
-    lines = invoices
+    needed = in_span("purpose", span)
     recent = F.lit(False)
-    if boundaries is not None:
-        lines = invoices.join(boundaries, "dataset", "left")
+    if boundaries is None:
+        lines = invoices.where(needed)
+    else:
+        lines = invoices.where(needed | after_earliest(boundaries)).join(boundaries, "dataset", "left")
         recent = F.coalesce(
             (F.col("invoicetype") == 1) & (F.col("invoiceamount") > 0) & (F.col("invoicedate") > F.col("boundary")),
             F.lit(False),
@@ -162,10 +183,10 @@ def amount_for(entries: Column, campaign: Column) -> Column:
     return F.coalesce(F.get(hit, 0)["amount"], F.lit(0)).cast("decimal(18,2)")
 
 
-def attach_invoice_summary(df: DataFrame, invoices: DataFrame, boundaries: DataFrame | None = None,
+def attach_invoice_summary(df: DataFrame, invoices: DataFrame, span: tuple, boundaries: DataFrame | None = None,
                            key: str = "accountnumber") -> DataFrame:
     """Left-join ``by_purpose`` and ``recent_invoice`` (false when the account has no lines)."""
-    summary = invoice_summary(invoices, boundaries).select(
+    summary = invoice_summary(invoices, span, boundaries).select(
         F.col("dataset").alias("_i_ds"), F.col("invoiceaccount").alias("_i_acc"), "by_purpose", "recent_invoice")
     joined = df.join(summary, (F.col("dataset") == F.col("_i_ds")) & (F.col(key) == F.col("_i_acc")), "left")
     return joined.drop("_i_ds", "_i_acc").fillna(False, subset=["recent_invoice"])
@@ -177,55 +198,38 @@ def open_campaign_sales(df: DataFrame, invoices: DataFrame, campaign: str = "cur
 
     Every invoice type and sign counts; NULL amounts are skipped.
     """
-    w = attach_invoice_summary(df, invoices, None, key=key)
+    w = attach_invoice_summary(df, invoices, value_span(df, campaign, campaign), key=key)
     return w.withColumn(out, amount_for(F.col("by_purpose"), F.col(campaign))).drop("by_purpose", "recent_invoice")
 
 
-def history_summary(history: DataFrame, codes: list[str], before: str | None = None, since: str | None = None) -> DataFrame:
-    """Per (market, account): ``entries``, the history rows of ``codes`` as ``(kpi_cd, campaign, value, log)``.
+def history_summary(history: DataFrame, kpi_cd: str, before: str | None, since: str) -> DataFrame:
+    """Per (market, account): ``entries``, the ``(campaign, value)`` history of ``kpi_cd`` from ``since`` on.
 
-    Optional literal bounds ``since <= campaign < before`` are pushed into the
-    scan. History holds at most one row per code and campaign, so each array is
-    bounded by codes x campaigns of the time span.
+    The literal bounds ``since <= campaign < before`` are pushed into the scan.
+    History holds at most one row per code and campaign, so each array is
+    bounded by the campaigns of the time span.
     """
-    h = history.where(F.col("kpi_cd").isin(*codes))
+    h = history.where((F.col("kpi_cd") == F.lit(kpi_cd)) & (F.col("campaign") >= F.lit(since)))
     if before is not None:
         h = h.where(F.col("campaign") < F.lit(before))
-    if since is not None:
-        h = h.where(F.col("campaign") >= F.lit(since))
     return h.groupBy("dataset", "accountnumber").agg(
-        F.collect_list(F.struct("kpi_cd", "campaign", F.col("kpi_value").alias("value"), F.col("kpi_log").alias("log")))
-        .alias("entries")
+        F.collect_list(F.struct("campaign", F.col("kpi_value").alias("value"))).alias("entries")
     )
 
 
-def attach_history_summary(df: DataFrame, history: DataFrame, codes: list[str], before: str | None = None,
-                           since: str | None = None, out: str = "history_entries", key: str = "accountnumber") -> DataFrame:
-    summary = history_summary(history, codes, before, since).select(
-        F.col("dataset").alias("_h_ds"), F.col("accountnumber").alias("_h_acc"), F.col("entries").alias(out))
-    joined = df.join(summary, (F.col("dataset") == F.col("_h_ds")) & (F.col(key) == F.col("_h_acc")), "left")
-    return joined.drop("_h_ds", "_h_acc")
-
-
-def best_value(entries: Column, kpi_cd: str, since: str, floor: Column, before: Column | None = None) -> Column:
-    """Largest value of ``kpi_cd`` entries with campaign ``>= since``, ``>= floor`` and (optionally) ``< before``.
+def best_value(entries: Column, floor: Column, before: Column | None = None) -> Column:
+    """Largest value of the entries with campaign ``>= floor`` and (optionally) ``< before``.
 
     A NULL floor admits no entry; chr(2) sorts first and admits all.
     """
     def keep(e: Column) -> Column:
-        cond = (e["kpi_cd"] == F.lit(kpi_cd)) & (e["campaign"] >= F.lit(since)) & (e["campaign"] >= floor)
+        cond = e["campaign"] >= floor
         if before is not None:
             cond = cond & (e["campaign"] < before)
         return F.coalesce(cond, F.lit(False))
     return F.array_max(F.transform(F.filter(entries, keep), lambda e: e["value"]))
 
 
-def log_at(entries: Column, kpi_cd: str, campaign: Column) -> Column:
-    """The log of the ``kpi_cd`` entry of exactly ``campaign`` (NULL when there is none)."""
-    hit = F.filter(entries, lambda e: (e["kpi_cd"] == F.lit(kpi_cd)) & (e["campaign"] == campaign))
-    return F.get(hit, 0)["log"]
-
-
 def max_history_value(df: DataFrame, history: DataFrame, kpi_cd: str, before: Column | str, since: str,
                       floor: str = "reappcamp", out: str = "best_before", key: str = "accountnumber") -> DataFrame:
     """Add the largest stored history value of ``kpi_cd`` in campaigns ``[since, before)`` and ``>= floor``.
@@ -234,10 +238,12 @@ def max_history_value(df: DataFrame, history: DataFrame, kpi_cd: str, before: Co
     column of ``df`` (a NULL floor admits no row; chr(2) sorts first and admits
     all). One equi-join with the per-account history summary.
     """
-    literal_before = before if isinstance(before, str) else None
-    w = attach_history_summary(df, history, [kpi_cd], before=literal_before, since=since, out="_hist", key=key)
-    before_col = None if isinstance(before, str) else before
-    return w.withColumn(out, best_value(F.col("_hist"), kpi_cd, since, F.col(floor), before_col)).drop("_hist")
+    literal = isinstance(before, str)
+    summary = history_summary(history, kpi_cd, before if literal else None, since).select(
+        F.col("dataset").alias("_h_ds"), F.col("accountnumber").alias("_h_acc"), F.col("entries").alias("_hist"))
+    w = df.join(summary, (F.col("dataset") == F.col("_h_ds")) & (F.col(key) == F.col("_h_acc")), "left")
+    best = best_value(F.col("_hist"), F.col(floor), None if literal else before)
+    return w.withColumn(out, best).drop("_h_ds", "_h_acc", "_hist")
 
 
 def flag_first_achievement(df: DataFrame, history: DataFrame, tier: str, before: Column | str, since: str,

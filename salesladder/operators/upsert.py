@@ -74,6 +74,12 @@ def upsert_history(history: DataFrame, results: DataFrame, checked: bool = True)
     Rows of campaigns the results do not touch are never changed, so the
     history stays sparse, and applying the same results twice equals once.
     """
+    untouched, changed = history_parts(history, results, checked)
+    return untouched.unionByName(changed)
+
+
+def history_parts(history: DataFrame, results: DataFrame, checked: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The updated history in two parts: campaigns without results, and campaigns with results applied."""
     res = _typed(results, KPI_HISTORY)
     if checked:
         check_unique(res, HISTORY_KEY, "history results")
@@ -82,7 +88,7 @@ def upsert_history(history: DataFrame, results: DataFrame, checked: bool = True)
     untouched = history.join(touched, in_part, "left_anti")
     in_touched = history.join(touched, in_part, "left_semi")
     replaced = _null_safe_anti(in_touched, res, HISTORY_KEY)
-    return _typed(untouched, KPI_HISTORY).unionByName(_typed(replaced, KPI_HISTORY)).unionByName(res)
+    return _typed(untouched, KPI_HISTORY), _typed(replaced, KPI_HISTORY).unionByName(res)
 
 
 def with_kpi_code(df: DataFrame, kpi_cd: str) -> DataFrame:

@@ -28,9 +28,9 @@ from salesladder.functions.text import sales_log
 from salesladder.operators.calendar import previous_campaigns
 from salesladder.operators.ladder import attach_bands, ladder_bands, tier_for_amount
 from salesladder.operators.roster import mailplan_roster, requalifies
-from salesladder.operators.sales import attach_history_summary, best_value, log_at, trailing_sales_by_market
+from salesladder.operators.sales import in_span, max_history_value, trailing_sales_by_market, value_span
 from salesladder.operators.snapshot import attach_kpis, changed
-from salesladder.sources.tables import Tables
+from salesladder.sources.tables import Tables, run_inputs
 
 MONEY = "decimal(18,2)"
 CLOSE_CODES = [PREV_CYCLE, CURR_CYCLE, QUALIFIED_SALES, SEGMENT, FIRST_TIME_SEGMENT]
@@ -42,28 +42,29 @@ def _require_close(ctx: RunContext) -> None:
         raise ValueError("a campaign close needs a mail plan and the campaign being closed")
 
 
-def close_history_facts(w: DataFrame, history: DataFrame, ctx: RunContext) -> DataFrame:
-    """Add ``q_prev_log``, ``seg_prev_log`` (logs stored for exactly ``pc1``) and ``seg_best_before``.
+def attach_previous_logs(w: DataFrame, history: DataFrame, previous: DataFrame) -> DataFrame:
+    """Add ``q_prev_log`` and ``seg_prev_log``, the logs stored for exactly the campaign before the close.
 
-    ``seg_best_before`` is the largest stored tier in campaigns before the
-    close, from the model start on and not before the rep's reappointment
-    (a NULL reappointment admits no row; chr(2) admits all). The history rows
-    of the two codes before the close are summarised per account and joined
-    once on the account key.
+    ``previous`` holds that campaign per market (``dataset, pc1``); only its history rows are read.
     """
-    w = attach_history_summary(w, history, [QUALIFIED_SALES, SEGMENT], before=ctx.campaign, out="_hist")
-    entries = F.col("_hist")
-    return w.withColumns({
-        "q_prev_log": log_at(entries, QUALIFIED_SALES, F.col("pc1")),
-        "seg_prev_log": log_at(entries, SEGMENT, F.col("pc1")),
-        "seg_best_before": best_value(entries, SEGMENT, ctx.model_start, F.col("reappcamp")),
-    }).drop("_hist")
+    logs = (
+        history.where(F.col("kpi_cd").isin(QUALIFIED_SALES, SEGMENT) & in_span("campaign", value_span(previous, "pc1", "pc1")))
+        .join(previous.select(F.col("dataset").alias("_p_ds"), F.col("pc1").alias("_p_c")),
+              (F.col("dataset") == F.col("_p_ds")) & (F.col("campaign") == F.col("_p_c")))
+        .groupBy(F.col("dataset").alias("_h_ds"), F.col("accountnumber").alias("_h_acc"))
+        .agg(F.max(F.when(F.col("kpi_cd") == QUALIFIED_SALES, F.col("kpi_log"))).alias("q_prev_log"),
+             F.max(F.when(F.col("kpi_cd") == SEGMENT, F.col("kpi_log"))).alias("seg_prev_log"))
+    )
+    return w.join(logs, (F.col("dataset") == F.col("_h_ds")) & (F.col("accountnumber") == F.col("_h_acc")), "left").drop("_h_ds", "_h_acc")
 
 
-def close_state(t: Tables, ctx: RunContext, sales: bool = True, history: bool = True, ladder: bool = True,
-                fail_on_repeats: bool = True) -> DataFrame:
+def close_state(t: Tables, ctx: RunContext, sales: bool = True, logs: bool = True, best: bool = True,
+                ladder: bool = True, fail_on_repeats: bool = True) -> DataFrame:
     """One wide row per roster rep with everything the three close steps read.
 
+    ``seg_best_before`` is the largest stored tier in campaigns before the
+    close, from the model start on and not before the rep's reappointment.
+
     A snapshot key stored twice fails the job, since the value looked up would
     be ambiguous; the tier step on its own takes the largest value instead
     (``fail_on_repeats=False``), as its pivot always did.
@@ -72,11 +73,13 @@ def close_state(t: Tables, ctx: RunContext, sales: bool = True, history: bool =
     prevs = previous_campaigns(t.campaign_calendar, ctx.campaign, 2)
     w = mailplan_roster(t.rep_master, t.sales_groups, ctx.mailplan).join(prevs, "dataset", "left")
     w = attach_kpis(w, t.kpi_snapshot, CLOSE_CODES, key="accountnumber", presence=True, fail_on_repeats=fail_on_repeats)
-    if history:
-        w = close_history_facts(w, t.kpi_history, ctx)
+    if logs:
+        w = attach_previous_logs(w, t.kpi_history, prevs)
+    if best:
+        w = max_history_value(w, t.kpi_history, SEGMENT, ctx.campaign, ctx.model_start, out="seg_best_before")
     if sales:
         bounds = prevs.select("dataset", F.col("pc2").alias("first_c"), F.lit(ctx.campaign).alias("last_c"))
-        s = trailing_sales_by_market(t.campaign_sales, bounds, None, ctx.campaign).select(
+        s = trailing_sales_by_market(t.campaign_sales, bounds).select(
             F.col("dataset").alias("_s_ds"), F.col("accountnumber").alias("_s_acc"),
             F.col("total").alias("sales_total"), F.col("rows").alias("sales_rows"),
         )
@@ -178,19 +181,19 @@ def step_rows(w: DataFrame, prefix: str, ctx: RunContext) -> DataFrame:
 
 def qualified_sales_close(t: Tables, ctx: RunContext) -> DataFrame:
     """K7 on the stored snapshot."""
-    w = close_state(t, ctx, ladder=False)
+    w = close_state(t, ctx, best=False, ladder=False)
     return step_rows(qualified_sales_step(w, ctx), "qs", ctx)
 
 
 def segment_close(t: Tables, ctx: RunContext) -> DataFrame:
     """K9 on the stored snapshot."""
-    w = close_state(t, ctx, sales=False, fail_on_repeats=False)
+    w = close_state(t, ctx, sales=False, best=False, fail_on_repeats=False)
     return step_rows(segment_step(w, ctx), "sg", ctx)
 
 
 def first_time_segment_close(t: Tables, ctx: RunContext) -> DataFrame:
     """K11 on the stored snapshot."""
-    w = close_state(t, ctx, sales=False, ladder=False)
+    w = close_state(t, ctx, sales=False, logs=False, ladder=False)
     return step_rows(first_time_step(w, ctx), "ft", ctx)
 
 
@@ -223,21 +226,16 @@ def chained_close(t: Tables, ctx: RunContext) -> DataFrame:
 DEFAULT_CLOSE = RunContext(mailplan="MP1", campaign="2021-09")
 
 
-def _tables(spark, base: str) -> Tables:
-    from salesladder.sources.tables import load_tables
-    return load_tables(spark, base)
-
-
 def qualified_sales_close_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
     """Qualified sales at the close (mail plan MP1, campaign 2021-09 unless given)."""
-    return qualified_sales_close(_tables(spark, base), ctx or DEFAULT_CLOSE)
+    return qualified_sales_close(*run_inputs(spark, base, ctx or DEFAULT_CLOSE))
 
 
 def segment_close_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
     """Tier at the close (mail plan MP1, campaign 2021-09 unless given)."""
-    return segment_close(_tables(spark, base), ctx or DEFAULT_CLOSE)
+    return segment_close(*run_inputs(spark, base, ctx or DEFAULT_CLOSE))
 
 
 def first_time_segment_close_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
     """First-time tier marks at the close (mail plan MP1, campaign 2021-09 unless given)."""
-    return first_time_segment_close(_tables(spark, base), ctx or DEFAULT_CLOSE)
+    return first_time_segment_close(*run_inputs(spark, base, ctx or DEFAULT_CLOSE))

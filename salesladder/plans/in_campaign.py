@@ -25,10 +25,10 @@ from salesladder.operators.calendar import CALENDAR, attach_calendar, day_after_
 from salesladder.operators.ladder import attach_bands, ladder_bands, next_threshold, tier_for_amount
 from salesladder.operators.sales import (
     amount_for, attach_campaign_sales, attach_inactivity_boundary, attach_invoice_summary, flag_recent_invoice,
-    market_boundaries, sum_in_range,
+    market_boundaries, sum_in_range, value_span,
 )
 from salesladder.operators.snapshot import attach_kpis
-from salesladder.sources.tables import Tables
+from salesladder.sources.tables import Tables, run_inputs
 
 MONEY = "decimal(18,2)"
 
@@ -84,7 +84,7 @@ def with_current_cycle(acc: DataFrame, t: Tables, ctx: RunContext, out: str = "c
     boundaries = market_boundaries(t.system_params, ctx.as_of, ctx.inactivity_parameter)
     w = attach_inactivity_boundary(acc, boundaries)
     if keep_invoice_summary:
-        w = attach_invoice_summary(w, t.invoice_journal, boundaries)
+        w = attach_invoice_summary(w, t.invoice_journal, value_span(acc, "currcamp", "currcamp"), boundaries)
     else:
         w = flag_recent_invoice(w, t.invoice_journal, boundaries)
     n = two_digits("currcamp")
@@ -151,10 +151,13 @@ def with_achieved_sales(acc: DataFrame, t: Tables, calendars: DataFrame, curr: C
         .otherwise(null_text())
     )
     w = w.withColumn("_range_start", start)
-    w = attach_campaign_sales(w, t.campaign_sales, out="_by_campaign")
+    reps = attach_calendar(work_list(t), calendars)
+    before_last = entry_at(F.col(CALENDAR), F.col("lastcampend"), -1)["campnumber"]
+    closed_span = value_span(reps, F.least("lastcampend", before_last), "lastcampend")
+    w = attach_campaign_sales(w, t.campaign_sales, closed_span, out="_by_campaign")
     reused = "by_purpose" in w.columns
     if not reused:
-        w = attach_invoice_summary(w, t.invoice_journal, None)
+        w = attach_invoice_summary(w, t.invoice_journal, value_span(reps, "currcamp", "currcamp"))
     closed = sum_in_range(F.col("_by_campaign"), F.col("_range_start"), F.col("lastcampend"))
     opened = amount_for(F.col("by_purpose"), F.col("currcamp"))
     w = w.withColumn(out, (closed + opened).cast(MONEY)).drop("_lce_prev", "_range_start", "_by_campaign")
@@ -291,41 +294,36 @@ def in_campaign_kpis(t: Tables, ctx: RunContext) -> DataFrame:
 
 # ---- jobs over a folder of tables -----------------------------------------------------------
 
-def _tables(spark, base: str) -> Tables:
-    from salesladder.sources.tables import load_tables
-    return load_tables(spark, base)
-
-
 def current_cycle_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
     """Current cycle of every work-list rep, tables read from ``base`` (run date 2021-11-15 unless given)."""
-    return current_cycle(_tables(spark, base), ctx or RunContext())
+    return current_cycle(*run_inputs(spark, base, ctx or RunContext()))
 
 
 def previous_cycle_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
     """Previous cycle of every work-list rep from the stored current cycle."""
-    return previous_cycle(_tables(spark, base), ctx or RunContext())
+    return previous_cycle(*run_inputs(spark, base, ctx or RunContext()))
 
 
 def achieved_sales_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
     """Cycle-to-date award sales of every work-list rep from the stored current cycle."""
-    return achieved_sales(_tables(spark, base), ctx or RunContext())
+    return achieved_sales(*run_inputs(spark, base, ctx or RunContext()))
 
 
 def achieved_segment_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
     """Tier reached by every work-list rep from stored cycle and achieved sales."""
-    return achieved_segment(_tables(spark, base), ctx or RunContext())
+    return achieved_segment(*run_inputs(spark, base, ctx or RunContext()))
 
 
 def next_level_gap_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
     """Sales gap to the next tier of every work-list rep from stored cycle and achieved sales."""
-    return next_level_gap(_tables(spark, base), ctx or RunContext())
+    return next_level_gap(*run_inputs(spark, base, ctx or RunContext()))
 
 
 def new_segment_date_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
     """Date the next tier takes effect for every work-list rep, from the stored cycle."""
-    return new_segment_date(_tables(spark, base), ctx or RunContext())
+    return new_segment_date(*run_inputs(spark, base, ctx or RunContext()))
 
 
 def rep_tier_status_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
     """Tier and gap side by side for every work-list rep (the entry report)."""
-    return rep_tier_status(_tables(spark, base), ctx or RunContext())
+    return rep_tier_status(*run_inputs(spark, base, ctx or RunContext()))

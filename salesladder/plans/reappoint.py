@@ -17,7 +17,7 @@ from salesladder.context import (
 from salesladder.operators.snapshot import attach_kpis, changed
 from salesladder.plans import close
 from salesladder.plans.in_campaign import work_list
-from salesladder.sources.tables import Tables
+from salesladder.sources.tables import Tables, run_inputs
 
 MONEY = "decimal(18,2)"
 
@@ -126,34 +126,29 @@ def history_kpi(t: Tables, ctx: RunContext, kpi: str) -> DataFrame:
 
 # ---- jobs over a folder of tables -----------------------------------------------------------
 
-def _tables(spark, base: str) -> Tables:
-    from salesladder.sources.tables import load_tables
-    return load_tables(spark, base)
+def qualified_sales_reappoint_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
+    return qualified_sales_reappoint(*run_inputs(spark, base, ctx or RunContext()))
 
 
-def qualified_sales_reappoint_job(spark, base: str) -> DataFrame:
-    return qualified_sales_reappoint(_tables(spark, base))
+def segment_reappoint_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
+    return segment_reappoint(*run_inputs(spark, base, ctx or RunContext()))
 
 
-def segment_reappoint_job(spark, base: str) -> DataFrame:
-    return segment_reappoint(_tables(spark, base))
-
-
-def first_time_segment_reappoint_job(spark, base: str) -> DataFrame:
-    return first_time_segment_reappoint(_tables(spark, base))
+def first_time_segment_reappoint_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
+    return first_time_segment_reappoint(*run_inputs(spark, base, ctx or RunContext()))
 
 
 def first_time_segment_manual_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
-    return first_time_segment_manual(_tables(spark, base), ctx or RunContext())
+    return first_time_segment_manual(*run_inputs(spark, base, ctx or RunContext()))
 
 
 def qualified_sales_kpi_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
-    return qualified_sales_kpi(_tables(spark, base), ctx or close.DEFAULT_CLOSE)
+    return qualified_sales_kpi(*run_inputs(spark, base, ctx or close.DEFAULT_CLOSE))
 
 
 def segment_kpi_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
-    return segment_kpi(_tables(spark, base), ctx or close.DEFAULT_CLOSE)
+    return segment_kpi(*run_inputs(spark, base, ctx or close.DEFAULT_CLOSE))
 
 
 def first_time_segment_kpi_job(spark, base: str, ctx: RunContext | None = None) -> DataFrame:
-    return first_time_segment_kpi(_tables(spark, base), ctx or close.DEFAULT_CLOSE)
+    return first_time_segment_kpi(*run_inputs(spark, base, ctx or close.DEFAULT_CLOSE))

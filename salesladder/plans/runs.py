@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesladder.context import CURR_CYCLE, QUALIFIED_SALES, RunContext
 from salesladder.operators.upsert import (
-    SNAPSHOT_KEY, check_unique, history_to_snapshot, upsert_history, upsert_snapshot, with_kpi_code,
+    SNAPSHOT_KEY, check_unique, history_parts, history_to_snapshot, upsert_history, upsert_snapshot, with_kpi_code,
 )
 from salesladder.plans import close, in_campaign, reappoint
 from salesladder.session import scratch_folder
@@ -36,7 +36,7 @@ def _out(spark: SparkSession, out: str | None, purpose: str) -> str:
 
 def refresh_kpis(spark: SparkSession, t: Tables, ctx: RunContext, out: str) -> DataFrame:
     """All six in-campaign KPIs in one pass; writes ``out/kpi_snapshot`` and returns the long results."""
-    results = stage(spark, in_campaign.in_campaign_kpis(t, ctx), os.path.join(out, "results"))
+    results = stage(spark, in_campaign.in_campaign_kpis(t.for_market(ctx.dataset), ctx), os.path.join(out, "results"))
     write_snapshot(spark, upsert_snapshot(t.kpi_snapshot, results), os.path.join(out, "kpi_snapshot"))
     return results
 
@@ -50,19 +50,19 @@ def _apply_history_results(spark: SparkSession, t: Tables, results: DataFrame, o
     check_unique(results, SNAPSHOT_KEY, "results")
     write_snapshot(spark, upsert_snapshot(t.kpi_snapshot, history_to_snapshot(results), checked=False),
                    os.path.join(out, "kpi_snapshot"))
-    write_history(spark, upsert_history(t.kpi_history, results, checked=False), os.path.join(out, "kpi_history"))
+    write_history(spark, *history_parts(t.kpi_history, results, checked=False), os.path.join(out, "kpi_history"))
 
 
 def close_campaign(spark: SparkSession, t: Tables, ctx: RunContext, out: str) -> DataFrame:
     """Chained close (qualified sales -> tier -> first-time tier); writes the new snapshot and history."""
-    results = stage(spark, close.chained_close(t, ctx), os.path.join(out, "results"))
+    results = stage(spark, close.chained_close(t.for_market(ctx.dataset), ctx), os.path.join(out, "results"))
     _apply_history_results(spark, t, results, out)
     return results
 
 
 def reappoint_reps(spark: SparkSession, t: Tables, ctx: RunContext, out: str) -> DataFrame:
     """The three reappointment resets on one input snapshot; writes the new snapshot and history."""
-    results = stage(spark, reappoint.reappointment_rows(t, ctx), os.path.join(out, "results"))
+    results = stage(spark, reappoint.reappointment_rows(t.for_market(ctx.dataset), ctx), os.path.join(out, "results"))
     _apply_history_results(spark, t, results, out)
     return results
 
@@ -92,7 +92,7 @@ def replay_closes(spark: SparkSession, t: Tables, ctx: RunContext, last: str, ou
     """
     campaigns = [
         r["campnumber"]
-        for r in t.campaign_calendar.where(F.col("campnumber").between(ctx.model_start, last))
+        for r in t.for_market(ctx.dataset).campaign_calendar.where(F.col("campnumber").between(ctx.model_start, last))
         .select("campnumber").distinct().orderBy("campnumber").collect()
     ]
     staged: list[DataFrame] = []
@@ -106,14 +106,14 @@ def replay_closes(spark: SparkSession, t: Tables, ctx: RunContext, last: str, ou
                 kpi_snapshot=upsert_snapshot(t.kpi_snapshot, latest_results(staged), checked=False),
                 kpi_history=upsert_history(t.kpi_history, done, checked=False),
             )
-        staged.append(stage(spark, close.chained_close(state, ctx.with_(campaign=c)), os.path.join(out, f"close-{c}")))
+        staged.append(stage(spark, close.chained_close(state.for_market(ctx.dataset), ctx.with_(campaign=c)), os.path.join(out, f"close-{c}")))
     if not staged:
         return spark.createDataFrame([], close.chained_close(t, ctx.with_(campaign=ctx.model_start)).schema)
     done = staged[0]
     for r in staged[1:]:
         done = done.unionByName(r)
     write_snapshot(spark, upsert_snapshot(t.kpi_snapshot, latest_results(staged)), os.path.join(out, "kpi_snapshot"))
-    write_history(spark, upsert_history(t.kpi_history, done), os.path.join(out, "kpi_history"))
+    write_history(spark, *history_parts(t.kpi_history, done), os.path.join(out, "kpi_history"))
     return done
 
 
@@ -175,4 +175,4 @@ def upsert_history_job(spark: SparkSession, base: str, out: str | None = None, r
         results = with_kpi_code(close.qualified_sales_close(t, close.DEFAULT_CLOSE), QUALIFIED_SALES)
     folder = _out(spark, out, "upsert_history")
     staged = stage(spark, results, os.path.join(folder, "results"))
-    return write_history(spark, upsert_history(t.kpi_history, staged), os.path.join(folder, "kpi_history"))
+    return write_history(spark, *history_parts(t.kpi_history, staged), os.path.join(folder, "kpi_history"))

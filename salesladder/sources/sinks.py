@@ -8,7 +8,6 @@ lineage and keeps a chained job from recomputing earlier steps.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesladder.sources.schemas import KPI_HISTORY, KPI_SNAPSHOT
@@ -34,19 +33,6 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return df.select(*[f.name for f in schema.fields])
 
 
-def spread_by(df: DataFrame, partition_cols: list[str], key: str = "accountnumber") -> DataFrame:
-    """Cluster rows by output partition before a partitioned write, spread over a few tasks per value.
-
-    Each partition value goes to ``k`` tasks (``k`` = shuffle partitions / 8,
-    at least 1) chosen by a hash of the account, so a large market or campaign
-    is written by several tasks while each task writes few folders.
-    """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    spread = max(1, parts // 8)
-    salt = F.pmod(F.xxhash64(F.col(key)), F.lit(spread))
-    return df.repartition(*[F.col(c) for c in partition_cols], salt)
-
-
 def write_snapshot(spark: SparkSession, snapshot: DataFrame, path: str) -> DataFrame:
     """Write a KPI snapshot partitioned by market and return it as read back.
 
@@ -56,11 +42,13 @@ def write_snapshot(spark: SparkSession, snapshot: DataFrame, path: str) -> DataF
     return read_partitioned(spark, path, KPI_SNAPSHOT)
 
 
-def write_history(spark: SparkSession, history: DataFrame, path: str) -> DataFrame:
+def write_history(spark: SparkSession, untouched: DataFrame, changed: DataFrame, path: str) -> DataFrame:
     """Write a KPI history partitioned by market and campaign and return it as read back.
 
-    Rows are clustered by (market, campaign) first, spread over a few tasks
-    per value, so each task writes few of the many partition folders.
+    Untouched rows go from scan to file without a shuffle. Changed rows are
+    clustered by (market, campaign), and adaptive execution splits large
+    partitions and merges small ones by size.
     """
-    write_new(spread_by(history, ["dataset", "campaign"]), path, ["dataset", "campaign"])
+    clustered = changed.hint("rebalance", "dataset", "campaign")
+    write_new(untouched.unionByName(clustered), path, ["dataset", "campaign"])
     return read_partitioned(spark, path, KPI_HISTORY)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesladder.context import RunContext
 from salesladder.sources.schemas import TABLE_SCHEMAS
 
 
@@ -53,6 +54,12 @@ class Tables:
         values.update(changes)
         return Tables(**values)
 
+    def for_market(self, dataset: str | None) -> "Tables":
+        """The same tables with only one market's rows; all rows when ``dataset`` is None."""
+        if dataset is None:
+            return self
+        return Tables(**{k: getattr(self, k).where(F.col("dataset") == F.lit(dataset)) for k in self.__dataclass_fields__})
+
 
 KPI_TABLES = (
     "rep_master", "kpi_accounts", "sales_groups", "kpi_snapshot", "kpi_history", "campaign_sales",
@@ -63,3 +70,8 @@ KPI_TABLES = (
 def load_tables(spark: SparkSession, base: str) -> Tables:
     """Lazily open every KPI table under ``base``; nothing is read until an action runs."""
     return Tables(**{name: read_table(spark, base, name) for name in KPI_TABLES})
+
+
+def run_inputs(spark: SparkSession, base: str, ctx: RunContext) -> tuple[Tables, RunContext]:
+    """The tables under ``base``, cut to the run's market if it has one, and the run's parameters."""
+    return load_tables(spark, base).for_market(ctx.dataset), ctx

@@ -8,6 +8,7 @@ import contextlib
 import pytest
 
 from salesladder.context import RunContext
+from salesladder.operators.upsert import history_parts
 from salesladder.plans import blocks, close, in_campaign, orders, reappoint
 from salesladder.sources.tables import load_tables
 
@@ -41,11 +42,42 @@ def test_order_map_does_not_shuffle(spark, tiny_dir):
     assert "Exchange" not in text
 
 
-def test_filters_reach_the_scan(spark, tiny_dir):
-    text = plan_text(close.qualified_sales_close(load_tables(spark, tiny_dir), close.DEFAULT_CLOSE))
-    assert "LessThanOrEqual(campaign,2021-09)" in text
-    assert "In(kpi_cd, [QLFD_SLS_AMT,SEGMENT]), LessThan(campaign,2021-09)" in text
-    assert "EqualTo(mailplan,MP1)" in text
+def pushed_filters(df, table: str) -> list[str]:
+    """The filters of each scan of one table."""
+    scans = plan_text(df).split("Scan parquet")
+    return [line for scan in scans if f"/{table}.parquet" in scan for line in scan.splitlines() if line.startswith("PushedFilters")]
+
+
+def test_close_reads_only_the_campaigns_it_needs(spark, tiny_dir):
+    plan = close.chained_close(load_tables(spark, tiny_dir), close.DEFAULT_CLOSE)
+    assert "EqualTo(mailplan,MP1)" in plan_text(plan)
+    [sales] = pushed_filters(plan, "campaign_sales")
+    assert "GreaterThanOrEqual(campaign,2021-07)" in sales and "LessThanOrEqual(campaign,2021-09)" in sales
+    logs, tiers = sorted(pushed_filters(plan, "kpi_history"), key=lambda f: "EqualTo(kpi_cd" in f)
+    assert "GreaterThanOrEqual(campaign,2021-08)" in logs and "LessThanOrEqual(campaign,2021-08)" in logs
+    assert "GreaterThanOrEqual(campaign,2021-03)" in tiers and "LessThan(campaign,2021-09)" in tiers
+
+
+def test_refresh_reads_only_open_and_recent_sales(spark, tiny_dir):
+    plan = in_campaign.in_campaign_kpis(load_tables(spark, tiny_dir), RunContext())
+    [sales] = pushed_filters(plan, "campaign_sales")
+    assert "GreaterThanOrEqual(campaign," in sales and "LessThanOrEqual(campaign," in sales
+    [journal] = pushed_filters(plan, "invoice_journal")
+    assert "GreaterThanOrEqual(purpose," in journal and "GreaterThan(invoicedate," in journal
+
+
+def test_market_filter_reaches_the_scan(spark, tiny_dir):
+    plan = in_campaign.in_campaign_kpis(load_tables(spark, tiny_dir).for_market("M2"), RunContext())
+    for table in ("campaign_sales", "invoice_journal", "kpi_accounts"):
+        assert all("EqualTo(dataset,M2)" in filters for filters in pushed_filters(plan, table)), table
+
+
+def test_untouched_history_is_not_shuffled(spark, tiny_dir):
+    tables = load_tables(spark, tiny_dir)
+    results = tables.kpi_history.where("campaign = '2021-05'")
+    untouched, _ = history_parts(tables.kpi_history, results, checked=False)
+    used = plan_text(untouched).split("\n\n")[0]
+    assert "BroadcastHashJoin" in used and "SortMergeJoin" not in used
 
 
 def test_scans_read_only_needed_columns(spark, tiny_dir):

@@ -89,3 +89,17 @@ def test_kpi_script_branches(spark, small_dir):
         without = reappoint.history_kpi(t, RunContext(), code)
         assert with_plan.exceptAll(closing(t, close.DEFAULT_CLOSE)).count() == 0
         assert without.exceptAll(resetting(t)).count() == 0 and resetting(t).exceptAll(without).count() == 0
+
+
+def test_one_market_run(spark, small_dir):
+    """A run for one market gives that market's rows of a full run and keeps the others' stored rows."""
+    tables, ctx, out = load_tables(spark, small_dir), RunContext(mailplan="MP1", campaign="2021-09"), _fresh("market")
+    everything = runs.close_campaign(spark, tables, ctx, _fresh("all-markets"))
+    one = runs.close_campaign(spark, tables, ctx.with_(dataset="M2"), out)
+    assert one.count() > 0
+    assert sorted(map(str, one.collect())) == sorted(map(str, everything.where("dataset = 'M2'").collect()))
+    for name, schema in (("kpi_snapshot", KPI_SNAPSHOT), ("kpi_history", KPI_HISTORY)):
+        written = spark.read.schema(schema).parquet(os.path.join(out, name)).select(*schema.fieldNames())
+        stored = getattr(tables, name)
+        others = [sorted(map(str, df.where("dataset <> 'M2'").collect())) for df in (written, stored)]
+        assert others[0] == others[1], name

@@ -218,7 +218,8 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     ``texts`` has ``row``, a long that names the text, and ``text``.
     """
     found = keep(texts.mapInPandas(_find_segments, "row long, key long, content long, start long, n int"), "gram-segments")
-    met_again = found.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key")
+    # Written first, so that the join deals both sides out anew and a very common gram can be split.
+    met_again = keep(found.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key"), "grams-met-again")
     segments = keep(found.join(met_again, "key"), "repeated-grams")
     # Equal segments are sorted once, with the number of their copies.
     distinct = segments.groupBy("key", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "n")).alias("at"))

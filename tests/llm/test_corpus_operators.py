@@ -97,6 +97,16 @@ def test_suffix_array(letters):
         assert suffix_dedup.suffix_array(data, n).tolist() == sorted(range(n), key=lambda i: data[i:])
 
 
+def test_suffix_array_of_chosen_starts():
+    rng = random.Random(5)
+    for _ in range(300):
+        data = bytes(rng.choices(b"abc\x00", k=rng.randint(1, 60)))
+        starts = np.array(sorted(rng.sample(range(len(data)), rng.randint(0, len(data)))), np.int64)
+        places = suffix_dedup.suffix_array(data, 60, starts).tolist()
+        assert set(starts.tolist()) <= set(places)
+        assert places == sorted(set(places), key=lambda i: data[i:])
+
+
 def test_simhash_groups(docs, no_docs, rows):
     def fingerprint(text):
         words = data_of(text).lower().split()

@@ -3,13 +3,16 @@
 Two lines within k edits, cut into k + 1 segments, share at least one segment.
 Every distinct line is therefore indexed by its k + 1 segments together with its
 length, and looks up those of its own substrings that could be a segment of a line
-up to k characters shorter. Lines that meet are compared by edit distance, computed
+up to k characters shorter. Short lines allow fewer edits and have fewer segments,
+since two edits turn "Yes." into "Yet!" or "No 1." into "No 27". Lines that meet are compared by edit distance, computed
 on a band of 2k + 1 diagonals held in the bits of an integer. All steps are
 DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from salesladder.llm.tables import corpus_table, keep
 from salesladder.operators.dimensions import bounded_broadcast
 
 MAX_EDITS = 2
-MIN_CHARS = 20  # shorter lines are only compared for equality
+CHARS_PER_EDIT = 5  # the shorter line of a pair allows one edit for each so many characters
 FREQUENT_LETTERS = "etnaoirs"
 
 
@@ -40,20 +43,34 @@ def _substring_keys(units: Column, choices: list[tuple[int, int, int]], edits: i
     return F.transform(fixed, key)
 
 
+def _keys_by_length(units: Column, choices: Callable[[int], list[tuple[int, int, int]]], edits: int, longer: bool) -> Column:
+    """Keys for every number of edits that applies to a line, as the shorter or also as the ``longer`` one of a pair."""
+    length = F.shiftright(F.octet_length(units), 1)
+    keys = []
+    for allowed in range(1, edits + 1):
+        applies = length >= allowed * CHARS_PER_EDIT
+        if allowed < edits:
+            applies &= length < (allowed + 1) * CHARS_PER_EDIT + (allowed if longer else 0)
+        keys.append(F.when(applies, _substring_keys(units, choices(allowed), allowed)).otherwise(F.array().cast("array<bigint>")))
+    return F.concat(*keys)
+
+
 def index_keys(units: Column, edits: int = MAX_EDITS) -> Column:
     """A key for each segment of a line."""
-    return _substring_keys(units, [(i, 0, 0) for i in range(edits + 1)], edits)
+    return _keys_by_length(units, lambda allowed: [(i, 0, 0) for i in range(allowed + 1)], edits, longer=False)
 
 
 def probe_keys(units: Column, edits: int = MAX_EDITS) -> Column:
     """Keys under which lines within reach, equally long or shorter, can be found.
 
     If segment i is the first to match, at most i edits lie before it and
-    ``edits - i`` behind it, which bounds how far it can have moved.
+    ``allowed - i`` behind it, which bounds how far it can have moved.
     """
-    choices = [(i, less, moved) for less in range(edits + 1) for i in range(edits + 1)
-               for moved in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1)]
-    return _substring_keys(units, choices, edits)
+    def choices(allowed: int) -> list[tuple[int, int, int]]:
+        return [(i, less, moved) for less in range(allowed + 1) for i in range(allowed + 1)
+                for moved in range(max(-i, less - (allowed - i)), min(i, less + allowed - i) + 1)]
+
+    return _keys_by_length(units, choices, edits, longer=True)
 
 
 def edit_distance_within(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
@@ -107,13 +124,17 @@ def _letter_counts(line: Column) -> Column:
 def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """Pairs ``a`` and ``b`` of distinct lines within ``edits`` edits, each pair once.
 
+    A pair is allowed one edit for each five characters of its shorter line, up to
+    ``edits``: with two, lines from 10 characters on may differ in two edits, those
+    of 5 to 9 characters in one, and still shorter ones are similar to no other.
+
     ``lines`` has ``id`` (a hash that names equal lines alike) and ``line``. Only
     lines that meet another one under a key fetch their text. Spark's thresholded
     distance is part of the join, so that no pair leaves it but similar ones, and
     the band of ``edit_distance_within`` then verifies each of them.
     """
-    long_ = lines.where(F.length("line") >= MIN_CHARS)
-    keyed = keep(long_.select("id", _units(F.col("line")).alias("units"))
+    comparable = lines.where(F.length("line") >= CHARS_PER_EDIT)
+    keyed = keep(comparable.select("id", _units(F.col("line")).alias("units"))
                  .select("id", index_keys(F.col("units"), edits).alias("index"), probe_keys(F.col("units"), edits).alias("probes"))
                  .groupBy("id").agg(F.first("index").alias("index"), F.first("probes").alias("probes")), "line-keys")
     index = keyed.select(F.explode("index").alias("key"), F.col("id").alias("b"))
@@ -121,14 +142,15 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     met = keep(probes.join(index, (probes.key == index.key) & (F.col("a") != F.col("b")), "left_semi"), "line-probes")
     found = keep(index.join(met.select("key").distinct(), "key", "left_semi"), "line-index")
     wanted = met.select(F.col("a").alias("id")).union(found.select("b")).distinct()
-    texts = keep(long_.join(bounded_broadcast(keep(wanted, "line-ids")), "id").groupBy("id").agg(F.first("line").alias("line"))
+    texts = keep(comparable.join(bounded_broadcast(keep(wanted, "line-ids")), "id").groupBy("id").agg(F.first("line").alias("line"))
                  .withColumn("letters", _letter_counts(F.col("line"))), "line-texts")
     left = met.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"), F.col("letters").alias("letters_a")), "a")
     right = found.join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"), F.col("letters").alias("letters_b")), "b")
     # An edit changes two of the counts by one each at most, which rules out most pairs at little cost.
     apart = sum((F.abs(F.col("letters_a")[i] - F.col("letters_b")[i]) for i in range(len(FREQUENT_LETTERS))), F.lit(0))
+    allowed = F.least(F.lit(edits), F.floor(F.least(F.length("line_a"), F.length("line_b")) / CHARS_PER_EDIT))
     near = left.join(right, (left.key == right.key) & (F.col("a") != F.col("b")) & (apart <= 2 * edits)
-                     & (F.levenshtein("line_a", "line_b", edits) >= 0))
+                     & F.levenshtein("line_a", "line_b", edits).between(0, allowed))
     # Stored, so that a line is split once and not again at each step of the comparison.
     spelled = keep(near.select("a", "b", F.split("line_a", "").alias("chars_a"), F.split("line_b", "").alias("chars_b")), "line-spelling")
     checked = spelled.where(edit_distance_within(F.col("chars_a"), F.col("chars_b"), edits))
@@ -140,7 +162,8 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 
     Lines are ordered by doc_id (NULL first) and place. Returns doc_id, n_lines,
     n_repeated (equal to an earlier line), n_similar (the first of their kind,
-    but within ``edits`` edits of a line whose first place is earlier), and
+    but within ``edits`` edits of a line whose first place is earlier; fewer edits
+    for lines under 10 characters, see ``similar_lines``), and
     removed: the numbers of both, from 0. Blank lines always stay, NULL text has
     no lines, and repeated rows are copies of which one comes first.
     """

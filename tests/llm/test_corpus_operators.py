@@ -245,6 +245,22 @@ def test_similar_lines(spark, no_docs):
     assert line_dedup.repeated_lines(no_docs).count() == 0
 
 
+def test_similar_short_lines(spark):
+    rng = random.Random(7)
+    lines = {"".join(rng.choices("abcd ", k=rng.randint(1, 21))) for _ in range(80)}
+    for line in sorted(lines):
+        for _ in range(2):
+            at = rng.randint(0, len(line))
+            line = line[:at] + rng.choice(["", "a", "é"]) + line[at + rng.randint(0, 1):]
+            lines.add(line)
+    lines |= {"Are. Is anwh reenen.", "Are is anwh reenen.", "今日はとても暑い。", "今日はとても寒い。", "Yes.", "Yet."}
+    table = spark.createDataFrame([(line,) for line in sorted(lines)], "line string").withColumn("id", F.xxhash64("line"))
+    a, b = (table.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")) for side in "ab")
+    want = a.join(b, F.expr("a < b and levenshtein(line_a, line_b) <= least(2, floor(least(length(line_a), length(line_b)) / 5))"))
+    got = sorted(map(tuple, line_dedup.similar_lines(table).collect()))
+    assert got == sorted(map(tuple, want.select("a", "b").collect())) and len(got) > 20
+
+
 def test_repeated_lines(spark):
     line = "a line that is long enough to compare"
     rows = [(1, f"{line}\n\n{line}\nshort"), (2, f"{line}s\nnew\n\nshort"), (3, None), (4, "")]

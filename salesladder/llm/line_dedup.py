@@ -25,8 +25,8 @@ FREQUENT_LETTERS = "etnaoirs"
 
 
 def _units(line: Column) -> Column:
-    """A line with two bytes to a character, so that a substring is found without counting characters."""
-    return F.encode(line, "UTF-16BE")
+    """A line with four bytes to a character, emoji included, so that a substring is found without counting characters."""
+    return F.encode(line, "UTF-32")
 
 
 def _substring_keys(units: Column, choices: list[tuple[int, int, int]], edits: int) -> Column:
@@ -34,10 +34,10 @@ def _substring_keys(units: Column, choices: list[tuple[int, int, int]], edits: i
     of a line with so many characters less would, moved to the right.
     """
     def key(choice: Column) -> Column:
-        length = F.shiftright(F.octet_length(units), 1) - choice["less"]
+        length = F.shiftright(F.octet_length(units), 2) - choice["less"]
         begin = (choice["segment"] * length / (edits + 1)).cast("int")
         size = ((choice["segment"] + 1) * length / (edits + 1)).cast("int") - begin
-        return F.xxhash64(choice["segment"], length, F.substring(units, 2 * (begin + choice["moved"]) + 1, 2 * size))
+        return F.xxhash64(choice["segment"], length, F.substring(units, 4 * (begin + choice["moved"]) + 1, 4 * size))
 
     fixed = F.array(*[F.struct(F.lit(i).alias("segment"), F.lit(less).alias("less"), F.lit(moved).alias("moved")) for i, less, moved in choices])
     return F.transform(fixed, key)
@@ -45,7 +45,7 @@ def _substring_keys(units: Column, choices: list[tuple[int, int, int]], edits: i
 
 def _keys_by_length(units: Column, choices: Callable[[int], list[tuple[int, int, int]]], edits: int, longer: bool) -> Column:
     """Keys for every number of edits that applies to a line, as the shorter or also as the ``longer`` one of a pair."""
-    length = F.shiftright(F.octet_length(units), 1)
+    length = F.shiftright(F.octet_length(units), 2)
     keys = []
     for allowed in range(1, edits + 1):
         applies = length >= allowed * CHARS_PER_EDIT

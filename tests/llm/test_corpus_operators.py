@@ -261,6 +261,13 @@ def test_similar_short_lines(spark):
     assert got == sorted(map(tuple, want.select("a", "b").collect())) and len(got) > 20
 
 
+def test_similar_lines_with_emoji(spark):
+    lines = ["see you at the station tonight", "see you at the station tonight🎉🎉", "🎉see you at the 🚉 tonight", "🎉🎉see you at the 🚉tonight"]
+    table = spark.createDataFrame([(line,) for line in lines], "line string").withColumn("id", F.xxhash64("line"))
+    names = {r["id"]: lines.index(r["line"]) for r in table.collect()}
+    assert {frozenset((names[a], names[b])) for a, b in line_dedup.similar_lines(table).collect()} == {frozenset((0, 1)), frozenset((2, 3))}
+
+
 def test_repeated_lines(spark):
     line = "a line that is long enough to compare"
     rows = [(1, f"{line}\n\n{line}\nshort"), (2, f"{line}s\nnew\n\nshort"), (3, None), (4, "")]

@@ -165,7 +165,8 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     but within ``edits`` edits of a line whose first place is earlier; fewer edits
     for lines under 10 characters, see ``similar_lines``), and
     removed: the numbers of both, from 0. Blank lines always stay, NULL text has
-    no lines, and repeated rows are copies of which one comes first.
+    no lines. Of rows with the same doc_id and text one comes first; all lines of
+    the others are repeated.
     """
     texts = docs.select("doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
     lines = (texts.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -179,15 +180,21 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     later = keep(ordered.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("id"))
                  .distinct().withColumn("similar", F.lit(True)), "similar-lines")
     outcome = first.join(later, "id", "left").where("times > 1 or similar")
-    removed = (lines.select("doc_id", "row", "number", "id").join(outcome, "id")
-               .withColumn("repeated", F.struct("doc_id", "row", "number") != F.col("first"))
-               .where("repeated or similar")
-               .groupBy("row").agg(F.array_sort(F.collect_set("number")).alias("removed"),
-                                   F.count_if("repeated").alias("n_repeated"), F.count_if(~F.col("repeated")).alias("n_similar")))
+    # Copies of a row share its hash, so their line numbers are collected as sets; in a copied row every line is found here.
+    found = (lines.select("doc_id", "row", "number", "id").join(outcome, "id")
+             .withColumn("repeated", F.struct("doc_id", "row", "number") != F.col("first"))
+             .groupBy("row").agg(F.collect_set("number").alias("all"), F.collect_set(F.when(F.col("repeated"), F.col("number"))).alias("repeated"),
+                                 F.collect_set(F.when(~F.col("repeated") & F.col("similar"), F.col("number"))).alias("similar")))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).cast("long")
-    return (texts.select("doc_id", "row", n_lines.alias("n_lines")).join(removed, "row", "left")
-            .select("doc_id", "n_lines", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_repeated", "n_similar")],
-                    F.coalesce("removed", F.array().cast("array<int>")).alias("removed")))
+    rows = (texts.select("doc_id", "row", n_lines.alias("n_lines")).groupBy("row")
+            .agg(F.min("doc_id").alias("doc_id"), F.min("n_lines").alias("n_lines"), F.count("*").alias("copies")))
+    none = F.array().cast("array<int>")
+    again = F.col("copy") > 1
+    return (rows.join(found, "row", "left").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+            .select("doc_id", "n_lines", F.coalesce(F.when(again, F.col("all")).otherwise(F.col("repeated")), none).alias("repeated"),
+                    F.coalesce(F.when(~again, F.col("similar")), none).alias("similar"))
+            .select("doc_id", "n_lines", F.size("repeated").cast("long").alias("n_repeated"), F.size("similar").cast("long").alias("n_similar"),
+                    F.array_sort(F.concat("repeated", "similar")).alias("removed")))
 
 
 def without_lines(text: Column, removed: Column) -> Column:

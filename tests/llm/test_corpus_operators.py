@@ -275,6 +275,13 @@ def test_repeated_lines(spark):
     assert [tuple(r) for r in got] == [(1, 4, 1, 0, [2]), (2, 4, 1, 1, [0, 3]), (3, 0, 0, 0, []), (4, 1, 0, 0, [])]
 
 
+def test_repeated_rows_keep_the_lines_of_one(spark):
+    line = "a line that is long enough to compare"
+    rows = [(1, line), (2, f"{line}s\n\nnew\nnew"), (2, f"{line}s\n\nnew\nnew"), (2, f"{line}s\n\nnew\nnew"), (3, None), (3, None)]
+    got = sorted(map(tuple, line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert got == [(1, 1, 0, 0, []), (2, 4, 1, 1, [0, 3]), (2, 4, 3, 0, [0, 2, 3]), (2, 4, 3, 0, [0, 2, 3]), (3, 0, 0, 0, []), (3, 0, 0, 0, [])]
+
+
 def test_language_path_is_the_best():
     rng = np.random.default_rng(3)
     for n in (1, 2, 30, 200):

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesladder.llm.tables import corpus_table, id_checksum, sample_ids
+from salesladder.llm.tables import corpus_table, id_checksum, sample_ids_by_group
 
 # First code point of each script's range, in order; a range ends where the next begins.
 SCRIPTS = [
@@ -65,9 +65,9 @@ class LanguageModel:
 
 
 def learn(docs: DataFrame, limit: int = TRAINING_ROWS) -> LanguageModel:
-    """Count trigrams and scripts by language over at most ``limit`` documents outside the held-out fold."""
+    """Count trigrams and scripts by language over at most ``limit`` documents outside the held-out fold, shared out evenly among the languages."""
     usable = docs.where("doc_id is not null and lang is not null").where(id_checksum(F.col("doc_id")) % FOLDS != HELD_OUT_FOLD)
-    chosen = sample_ids(usable.select("doc_id").distinct(), "doc_id", limit)  # bounded, so it can be broadcast
+    chosen = sample_ids_by_group(usable, "doc_id", "lang", limit)  # bounded, so it can be broadcast
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, Counter] = {}
@@ -81,7 +81,7 @@ def learn(docs: DataFrame, limit: int = TRAINING_ROWS) -> LanguageModel:
         for lang, counts in found.items():
             yield pd.DataFrame({"lang": lang, "bucket": list(counts), "n": list(counts.values())})
 
-    counts = (usable.join(F.broadcast(chosen), "doc_id").select("lang", "text")
+    counts = (usable.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text")
               .mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())
     table = np.zeros((GRAM_BUCKETS, len(languages)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from salesladder.session import scratch_folder
 
@@ -34,3 +35,24 @@ def sample_ids(rows: DataFrame, doc_id: str, limit: int) -> DataFrame:
     """At most ``limit`` rows, chosen by the lowest hash of the id, so that reruns choose the same ones."""
     order = F.xxhash64(F.col(doc_id), F.lit("training sample"))
     return rows.orderBy(order, F.col(doc_id)).limit(limit)
+
+
+def sample_ids_by_group(rows: DataFrame, doc_id: str, group: str, limit: int) -> DataFrame:
+    """The lowest id hashes of each group, at most ``limit`` distinct pairs of id and group, or one of each if there are more groups.
+
+    Groups get equal shares; what small ones leave goes to the others. Each group is
+    first thinned out by hash to little more than its share, so no task ranks a whole group.
+    """
+    sizes = sorted((r["count"], r[group]) for r in rows.select(doc_id, group).distinct().groupBy(group).count().collect())
+    shares, left = [], limit
+    for i, (size, name) in enumerate(sizes):
+        share = min(size, max(1, left // (len(sizes) - i)))
+        left -= share
+        shares.append((name, share, (share + 6 * share ** 0.5 + 20) / size))
+    kind = rows.schema[group].dataType.simpleString()
+    wanted = rows.sparkSession.createDataFrame(shares, f"`{group}` {kind}, share long, part double")
+    order = F.xxhash64(F.col(doc_id), F.lit("training sample"))
+    near = (rows.select(doc_id, group).join(F.broadcast(wanted), group)
+            .where(order / F.lit(2.0 ** 64) + 0.5 <= F.col("part")).distinct())
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(order, doc_id))
+    return near.withColumn("rank", rank).where("rank <= share").select(doc_id, group)

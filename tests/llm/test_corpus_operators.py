@@ -22,6 +22,7 @@ from salesladder.llm import (
     decontaminate, language, line_dedup, mixing, quality, shard_tree, simhash, suffix_dedup, token_files, vector_dedup,
 )
 from salesladder.llm.linking import local_roots
+from salesladder.llm.tables import sample_ids_by_group
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, shard string"
 
@@ -307,6 +308,14 @@ def test_languages_and_quality_on_held_out_documents(spark, small_dir, docs, no_
     assert nothing.select("score").distinct().count() == 1 and nothing.count() == docs.count()
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "common words here", "aa") for i in range(600)] + [(i, "żółw śpi", "zz") for i in range(600, 606)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.learn(docs, limit=20).languages == ["aa", "zz"]
+    chosen = sample_ids_by_group(docs, "doc_id", "lang", 20).groupBy("lang").count()
+    assert dict(map(tuple, chosen.collect())) == {"aa": 14, "zz": 6}
+
+
 def test_factorisation_identity():
     rng = np.random.default_rng(1)
     model = quality.FactorisationMachine(0.1, rng.normal(size=9), rng.normal(size=(9, 3)))

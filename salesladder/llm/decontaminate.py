@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesladder.llm.tables import corpus_table
+from salesladder.llm.tables import corpus_table, keep
 
 WINDOW_WORDS = 10
 BLOCK_ITEMS = 20_000
@@ -168,25 +169,32 @@ def _matcher(items: list[tuple[str | None, str | None]], window: int) -> Callabl
 def find_benchmark_text(docs: DataFrame, text: Column, benchmark: DataFrame, name: str, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with the column ``name``: words, words hit, and the longest verbatim passages of each benchmark item.
 
-    ``benchmark`` has item_id and text. It is read in blocks of ``BLOCK_ITEMS``
-    items, so no task or driver holds more of it at a time; hits of several
-    blocks are put together from their passages.
+    ``benchmark`` has item_id and text. It is read in blocks of about ``BLOCK_ITEMS``
+    items. The matches of each block but the last are written, by hash of the text,
+    before the next one is read, so no task or driver holds more than one block;
+    hits of several blocks are put together from their passages.
     """
     tests = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null").distinct()
     blocks = max(1, -(-tests.count() // BLOCK_ITEMS))
-    found = docs
-    columns = [f"{name}_{i}" for i in range(blocks)]
-    for i, column in enumerate(columns):
+
+    def matches(i: int) -> Column:
         part = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i)
         items = sorted(((r["item_id"], r["text"]) for r in part.collect()), key=lambda r: (r[0] or "", r[1]))
-        found = found.withColumn(column, _matcher(items, window)(text))
+        return _matcher(items, window)(text)
+
     if blocks == 1:
-        return found.withColumnRenamed(columns[0], name)
-    passages = F.concat(*[F.col(c)["matches"] for c in columns])
+        return docs.withColumn(name, matches(0))
+    key, last, others = (f"{name}_{part}" for part in ("key", "last", "others"))
+    written = [keep(docs.select(F.xxhash64(text).alias(key), matches(i).alias("found")), "benchmark-matches")
+               .where("found.n_hit > 0").select(key, F.col("found.matches").alias("matches")).dropDuplicates([key])
+               for i in range(blocks - 1)]
+    earlier = reduce(DataFrame.union, written).groupBy(key).agg(F.flatten(F.collect_list("matches")).alias(others))
+    found = docs.withColumn(key, F.xxhash64(text)).withColumn(last, matches(blocks - 1)).join(earlier, key, "left")
+    passages = F.concat(F.col(last)["matches"], F.coalesce(others, F.array()))
     covered = F.size(F.array_distinct(F.flatten(F.transform(
         passages, lambda m: F.sequence(m["doc_word"], m["doc_word"] + m["n_words"] - 1)))))
-    return found.withColumn(name, F.struct(F.col(columns[0])["n_words"].alias("n_words"), covered.alias("n_hit"),
-                                           passages.alias("matches"))).drop(*columns)
+    return found.withColumn(name, F.struct(F.col(last)["n_words"].alias("n_words"), covered.alias("n_hit"),
+                                           passages.alias("matches"))).drop(key, last, others)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -210,7 +218,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no window of the benchmark, with the columns they came with."""
     name = "found"
-    while name in docs.columns or f"{name}_0" in docs.columns:
+    while any(c.startswith(name) for c in docs.columns):
         name += "_"
     return find_benchmark_text(docs, F.col("text"), benchmark, name).where(F.col(name)["n_hit"] == 0).drop(name)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -230,6 +231,20 @@ def test_decontamination(spark, docs, no_docs, rows):
     assert decontaminate.contamination_report(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_benchmark_blocks_are_held_one_at_a_time(spark, docs, rows, monkeypatch, capsys):
+    bench = [(i, rows[i][1][:150]) for i in range(12)]
+    benchmark = spark.createDataFrame(bench, "item_id long, text string")
+    want = sorted(map(str, decontaminate.contamination_report(docs, benchmark).collect()))
+    clean = sorted(map(str, decontaminate.without_benchmark_text(docs, benchmark).collect()))
+    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 4)
+    report = decontaminate.contamination_report(docs, benchmark)
+    assert sorted(map(str, report.collect())) == want
+    assert sorted(map(str, decontaminate.without_benchmark_text(docs, benchmark).collect())) == clean
+    capsys.readouterr()
+    report.explain()
+    assert len(set(re.findall(r"match\(text#\d+\)#(\d+)", capsys.readouterr().out))) == 1
+
+
 def test_similar_lines(spark, no_docs):
     rng = random.Random(6)
     lines = ["".join(rng.choice("abc ") for _ in range(rng.randint(20, 40))) for _ in range(60)]

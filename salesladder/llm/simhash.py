@@ -92,6 +92,17 @@ def group_fingerprints(prints: DataFrame) -> DataFrame:
     return connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")), "simhash-links")
 
 
+def _with_lowest(prints: DataFrame) -> DataFrame:
+    """``place`` and ``fingerprint`` of every row with ``lowest``, the smallest place in its group."""
+    groups = group_fingerprints(prints)
+    # Copies are summed up by fingerprint before groups are formed.
+    first = prints.groupBy("fingerprint").agg(F.min("place").alias("first"))
+    named = first.join(groups, first.fingerprint == groups.node, "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    lowest = named.groupBy("component").agg(F.min("first").alias("lowest"))
+    return prints.join(named.join(lowest, "component").select("fingerprint", "lowest"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id: the smallest doc_id reachable over links of up to 4 bits.
 
@@ -99,30 +110,27 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Repeated rows give repeated results. A NULL doc_id never names a group, so
     the component_id is NULL only where a group has no other.
     """
-    prints = keep(docs.select("doc_id", fingerprints("text").alias("fingerprint")), "simhash-prints")
-    groups = group_fingerprints(prints)
-    # Copies are summed up by fingerprint before groups are formed.
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    named = first.join(groups, first.fingerprint == groups.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = named.join(lowest, "component").select("fingerprint", "component_id")
-    return prints.join(ids, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    prints = keep(docs.select(F.col("doc_id").alias("place"), fingerprints("text").alias("fingerprint")), "simhash-prints")
+    return _with_lowest(prints).select(
+        F.col("place").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("lowest").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, with the columns it came with.
 
-    Of repeated rows with one doc_id the first stays. Documents without a doc_id
+    Rows are told apart by doc_id and text, so unlike texts under one doc_id all
+    stay, and of repeated rows the first. Documents without a doc_id
     all stay, as nothing tells them apart.
     """
     name = "copy_number"
     while name in docs.columns:
         name += "_"
-    surplus = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    copies = Window.partitionBy("doc_id").orderBy("doc_id")
-    return (docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    place = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    prints = keep(docs.select(place.alias("place"), fingerprints("text").alias("fingerprint")), "simhash-prints")
+    surplus = _with_lowest(prints).where("place != lowest").select("place.*").distinct()
+    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return (docs.join(surplus, (docs["doc_id"] == surplus["doc_id"]) & (F.xxhash64(docs["text"]) == surplus["text_hash"]), "left_anti")
             .withColumn(name, F.row_number().over(copies))
             .where((F.col(name) == 1) | F.col("doc_id").isNull()).drop(name))
 

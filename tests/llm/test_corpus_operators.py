@@ -127,6 +127,12 @@ def test_simhash_groups(docs, no_docs, rows):
     assert simhash.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_unlike_texts_under_one_id_all_stay(spark):
+    rows = [(1, "one two three four five six"), (1, "seven eight nine ten eleven twelve"), (2, "one two three four five six")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame([*rows, rows[0]], "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == rows[:2]
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 16))

@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salesladder.llm.tables import keep
+from salesladder.operators.dimensions import bounded_broadcast
 
 ARITY = 8
 SEGMENT_LEVELS = 3
 SEGMENT = ARITY ** SEGMENT_LEVELS
 
-NODES = "tree string, rank long, size long, digest string"
 PATHS = "tree string, rank long, before array<string>, after array<string>, root string"
 
 
@@ -148,16 +148,16 @@ def segments(nodes: DataFrame, purpose: str) -> DataFrame:
 
 
 def _with_segments(nodes: DataFrame, logs: DataFrame, each, schema: str) -> DataFrame:
-    """Apply ``each(row, before, after, root)`` to every node, with its siblings up to the root of ``logs``."""
+    """Apply ``each(row, before, after, log)`` to every node, with its siblings up to the root and its segment's row of ``logs``."""
     def look_up(rows: pd.DataFrame, log: pd.DataFrame) -> pd.DataFrame:
         if not len(rows) or not len(log):
             return pd.DataFrame(columns=names)
-        nodes_in, upper_before, upper_after, root = (log[c].iloc[0] for c in ("log", "before", "after", "root"))
-        upper_before, upper_after = list(upper_before), list(upper_after)
+        segment = next(log.itertuples(index=False))
+        upper_before, upper_after = list(segment.before), list(segment.after)
         height, out = _height(int(rows["size"].iloc[0])), []
         for row in rows.itertuples(index=False):
-            before, after = siblings(nodes_in, row.rank % SEGMENT, len(rows), height)
-            out.append(each(row, before + upper_before, after + upper_after, root))
+            before, after = siblings(segment.log, row.rank % SEGMENT, len(rows), height)
+            out.append(each(row, before + upper_before, after + upper_after, segment))
         return pd.DataFrame(out, columns=names)
 
     names = [part.split()[0] for part in schema.split(", ")]
@@ -167,7 +167,7 @@ def _with_segments(nodes: DataFrame, logs: DataFrame, each, schema: str) -> Data
 
 def paths(nodes: DataFrame, logs: DataFrame) -> DataFrame:
     """The siblings of every node from its own level up, left and right ones apart, and its tree's root."""
-    return _with_segments(nodes, logs, lambda row, before, after, root: (row.tree, row.rank, before, after, root), PATHS)
+    return _with_segments(nodes, logs, lambda row, before, after, segment: (row.tree, row.rank, before, after, segment.root), PATHS)
 
 
 def build_manifest(rows: DataFrame, purpose: str = "manifest") -> DataFrame:
@@ -183,7 +183,8 @@ def build_manifest(rows: DataFrame, purpose: str = "manifest") -> DataFrame:
         F.col("all").alias("tree"), "rank", "size", "digest", F.col("tree").alias("name"))
     upper = tops.select("name", "rank").join(paths(tops.drop("name"), segments(tops.drop("name"), purpose)), "rank").select(
         F.col("name").alias("tree"), F.col("before").alias("more_before"), F.col("after").alias("more_after"), F.col("root").alias("top"))
-    return keep(logs.join(upper, "tree").select(
+    # One row for each tree. A join by shuffle would bring all segments of a large tree to one task.
+    return keep(logs.join(bounded_broadcast(keep(upper, purpose)), "tree").select(
         "tree", "segment", "log", F.concat("before", "more_before").alias("before"), F.concat("after", "more_after").alias("after"),
         F.col("root").alias("subroot"), F.col("top").alias("root")), purpose)
 
@@ -209,13 +210,12 @@ def verify_rows(rows: DataFrame, fields: Sequence[str], partition: str, key: str
     manifest = build_manifest(nodes.select("tree", "rank", "size", "digest"))
     kind = rows.schema[key].dataType.simpleString()
 
-    def check(row, before: list[str], after: list[str], root: str) -> tuple:
+    def check(row, before: list[str], after: list[str], segment) -> tuple:
         proof = digest("".join(left + right for left, right in zip(before, after)))
-        return row.tree, row.key, row.digest, root, proof, fold(row.arrived, before, after)
+        return row.key, row.digest, segment.subroot, segment.root, proof, fold(row.arrived, before, after)
 
-    checked = _with_segments(nodes, manifest, check, "tree string, key string, leaf string, root string, proof_sha256 string, folded_root string")
-    subroots = manifest.where("segment = 0").select("tree", "subroot")
-    return checked.join(subroots, "tree").select(
+    checked = _with_segments(nodes, manifest, check, "key string, leaf string, subroot string, root string, proof_sha256 string, folded_root string")
+    return checked.select(
         F.col("key").cast(kind).alias(key), "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
 
 

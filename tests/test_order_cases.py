@@ -96,6 +96,35 @@ def test_validity_and_odd_fields(spark):
     assert sorted(r.msg_seq for r in parsing.invalid_deliveries(d).collect()) == [0, 2, 3, 4, 5, 6, 8]
 
 
+def test_values_are_read_as_they_were_sent(spark):
+    cases = [  # id, subtotal_price, quantity and what they must give
+        ('10.50', '10.50', '7', ("10.50", Decimal("10.50"), 7)),
+        ('1e5', '1e2', '"7.0"', ("1e5", Decimal("100.00"), 7)),
+        ('123456789012345678901234567890123456789012', '"0.10"', '7.5', ("123456789012345678901234567890123456789012", Decimal("0.10"), None)),
+        ('true', 'true', 'true', (None, None, None)),
+        ('{"a": 1}', '{"a": 1}', '{}', (None, None, None)),
+        ('[1]', '[1]', '[1]', (None, None, None)),
+        ('"{\\"a\\": 1}"', '"x"', '"x"', ('{"a": 1}', None, None)),
+        ('"-5 \\\\"', '-5', '-5', ("-5 \\", Decimal("-5.00"), -5)),
+        ('1, "id": "last"', 'null', '1, "quantity": 9', ("last", None, 9)),
+    ]
+    payloads = [f'{{"detail": {{"id": {i}, "subtotal_price": {s}, "line_items": [{{"quantity": {q}}}]}}}}' for i, s, q, _ in cases]
+    docs = parsing.valid_documents(deliveries(spark, payloads)).orderBy("msg_seq").collect()
+    assert [(r.doc.id, r.doc.subtotal_price, r.doc.line_items[0].quantity) for r in docs] == [want for *_, want in cases]
+
+
+def test_malformed_numbers_stay_invalid(spark):
+    numbers = ["01", "1.", ".5", "+1", "--1", "1e", "1 2", "0x1", "1.5.2", "NaN"]
+    d = deliveries(spark, [f'{{"detail": {{"id": {n}}}}}' for n in numbers])
+    assert [r.payload for r in parsing.invalid_deliveries(d).orderBy("msg_seq").collect()] == [r.payload for r in d.collect()]
+
+
+def test_long_payload(spark):
+    lines = [line(1, 2.5, 0, note='"' * 50 + "12 " * 300) for _ in range(2000)]
+    parsed = parsing.parse_orders(deliveries(spark, [{"detail": {"line_items": lines, "id": 5}}])).first()
+    assert (parsed.valid, parsed.order_id, parsed.line_count) == (True, "5", 2000)
+
+
 def test_channel_data_and_numbering(spark):
     docs = parsing.valid_documents(deliveries(spark, [
         {"detail": {"discount_codes": [{"code": "A"}, {"code": "A"}, {}],

@@ -2,9 +2,7 @@
 
 Deliveries are read with their declared schema. Every report keeps one row per
 valid delivery (redeliveries are not merged); invalid payloads go to the
-quarantine. The batch job parses each payload once, stages the result, and
-writes the target documents as JSON lines and the quarantined deliveries to
-their own folders.
+quarantine.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from salesladder.operators import orders as mapping
 from salesladder.session import scratch_folder
 from salesladder.sources import orders as parsing
 from salesladder.sources.schemas import SHOP_ORDERS
-from salesladder.sources.sinks import write_new
+from salesladder.sources.sinks import stage, write_new
 from salesladder.sources.tables import read_table
 
 DOCUMENT_INDEX = T.StructType([
@@ -116,25 +114,18 @@ def documents_and_rejects(batch: DataFrame) -> DataFrame:
     )
 
 
-def write_outputs(spark: SparkSession, both: DataFrame, documents_dir: str, quarantine_dir: str, index_dir: str) -> None:
-    """Write documents (JSON lines), the document index (Parquet) and the quarantine (Parquet) to new folders."""
-    good = both.where(F.col("valid"))
-    good.select("doc").write.mode("errorifexists").text(documents_dir)
-    good.select("msg_seq", "targetOrderId", "doc").write.mode("errorifexists").parquet(index_dir)
-    both.where(~F.col("valid")).select(*[f.name for f in SHOP_ORDERS.fields]).write.mode("errorifexists").parquet(quarantine_dir)
-
-
 def normalize_orders_batch(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Normalise every delivery: documents to ``out/documents``, invalid rows to ``out/quarantine``.
+    """Normalise every delivery: documents to ``out/documents`` (JSON lines), invalid rows to ``out/quarantine`` (Parquet).
 
-    Returns ``msg_seq, targetOrderId, doc`` of the written documents.
+    Returns ``msg_seq, targetOrderId, doc`` of the documents. Every payload is
+    parsed once, into a staged table from which both outputs and the result are read.
     """
     out = out or scratch_folder(spark, "normalize_orders")
-    staged_dir = os.path.join(out, "_staged")
-    write_new(documents_and_rejects(deliveries(spark, base)), staged_dir)
-    staged = spark.read.parquet(staged_dir)
-    write_outputs(spark, staged, os.path.join(out, "documents"), os.path.join(out, "quarantine"), os.path.join(out, "index"))
-    return spark.read.schema(DOCUMENT_INDEX).parquet(os.path.join(out, "index"))
+    staged = stage(spark, documents_and_rejects(deliveries(spark, base)), os.path.join(out, "_staged"))
+    valid = staged.where(F.col("valid"))
+    write_new(valid.select("doc"), os.path.join(out, "documents"), fmt="text")
+    write_new(staged.where(~F.col("valid")).select(*SHOP_ORDERS.fieldNames()), os.path.join(out, "quarantine"))
+    return valid.select(*DOCUMENT_INDEX.fieldNames())
 
 
 def order_quarantine(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -197,14 +197,13 @@ def first_time_segment_close(t: Tables, ctx: RunContext) -> DataFrame:
     return step_rows(first_time_step(w, ctx), "ft", ctx)
 
 
-def chained_close(t: Tables, ctx: RunContext) -> DataFrame:
-    """The three steps chained, each seeing the earlier steps' rows; emitted rows with ``kpi_cd``."""
-    w = close_state(t, ctx)
-    w = qualified_sales_step(w, ctx)
-    w = apply_step(w, "qs", QUALIFIED_SALES)
-    w = segment_step(w, ctx)
-    w = apply_step(w, "sg", SEGMENT)
-    w = first_time_step(w, ctx)
+STEPS = (("qs", QUALIFIED_SALES), ("sg", SEGMENT), ("ft", FIRST_TIME_SEGMENT))
+
+
+def chained_steps(w: DataFrame, ctx: RunContext) -> DataFrame:
+    """The three steps on one wide row per rep, each seeing the earlier steps' rows; emitted rows as ``steps``."""
+    for (prefix, code), step in zip(STEPS, (qualified_sales_step, segment_step, first_time_step)):
+        w = apply_step(step(w, ctx), prefix, code)
     steps = F.array(*[
         F.struct(
             F.lit(code).alias("kpi_cd"),
@@ -212,13 +211,20 @@ def chained_close(t: Tables, ctx: RunContext) -> DataFrame:
             F.col(f"{p}_log").alias("kpi_log"),
             F.col(f"{p}_emit").alias("emit"),
         )
-        for p, code in (("qs", QUALIFIED_SALES), ("sg", SEGMENT), ("ft", FIRST_TIME_SEGMENT))
+        for p, code in STEPS
     ])
-    return (
-        w.select("dataset", "accountnumber", F.inline(steps))
-        .where(F.col("emit"))
-        .select("dataset", "accountnumber", "kpi_cd", F.lit(ctx.campaign).alias("campaign"), "kpi_value", "kpi_log")
-    )
+    return w.withColumn("steps", F.filter(steps, lambda s: s["emit"]))
+
+
+def stored_rows(closed: DataFrame, campaign: str) -> DataFrame:
+    """The emitted rows of a close in history shape, with their ``kpi_cd``."""
+    return closed.select("dataset", "accountnumber", F.inline("steps")).select(
+        "dataset", "accountnumber", "kpi_cd", F.lit(campaign).alias("campaign"), "kpi_value", "kpi_log")
+
+
+def chained_close(t: Tables, ctx: RunContext) -> DataFrame:
+    """The three steps chained on the stored tables; emitted rows with ``kpi_cd``."""
+    return stored_rows(chained_steps(close_state(t, ctx), ctx), ctx.campaign)
 
 
 # ---- jobs over a folder of tables -----------------------------------------------------------

@@ -62,42 +62,49 @@ def snapshot_shape(df: DataFrame, value: Column, text: Column | None = None) ->
 
 # ---- K1: current cycle ---------------------------------------------------------------
 
-def with_current_cycle(acc: DataFrame, t: Tables, ctx: RunContext, out: str = "cycle_now",
-                       keep_invoice_summary: bool = False) -> DataFrame:
-    """Add the current qualification cycle.
+def current_cycle_value() -> Column:
+    """The qualification cycle of a row.
 
-    First true rule (a comparison with NULL is not true), ``n`` the open
-    campaign's number and ``loa`` the tenure:
+    First true rule (a comparison with NULL is not true), ``n`` the number of the
+    open campaign ``currcamp`` and ``loa`` the tenure:
 
     1. ``loa`` 0..2: new-rep cycle ``((n - loa - 1) mod 12) + 5``
     2. last invoice at or before the inactivity boundary: ``n + 4``
     3. active (``removalreason = 0``): quarter ``ceil(n / 3)``
-    4. a positive type-1 invoice after the boundary: ``ceil(n / 3)``
+    4. a positive type-1 invoice after the boundary (``recent_invoice``): ``ceil(n / 3)``
     5. otherwise ``n + 4``
 
     Rule 2 sends even an active rep with an old last invoice to ``n + 4``.
     Without a parameter row the boundary is NULL, so rules 2 and 4 never fire.
-    With ``keep_invoice_summary`` the per-account journal summary
-    (``by_purpose``) is kept for the achieved-sales step, so the journal is
-    read once per run.
     """
-    boundaries = market_boundaries(t.system_params, ctx.as_of, ctx.inactivity_parameter)
-    w = attach_inactivity_boundary(acc, boundaries)
-    if keep_invoice_summary:
-        w = attach_invoice_summary(w, t.invoice_journal, value_span(acc, "currcamp", "currcamp"), boundaries)
-    else:
-        w = flag_recent_invoice(w, t.invoice_journal, boundaries)
     n = two_digits("currcamp")
     loa = F.col("loatoassign")
     quarter_of_n = F.ceil(n / F.lit(3))
-    cycle = (
+    return (
         F.when(loa.between(0, 2), F.pmod(n - loa - F.lit(1), F.lit(12)) + F.lit(5))
         .when(F.col("lastinvoice") <= F.col("boundary"), n + F.lit(4))
         .when(F.col("removalreason") == 0, quarter_of_n)
         .when(F.col("recent_invoice"), quarter_of_n)
         .otherwise(n + F.lit(4))
+        .cast(MONEY)
     )
-    return w.withColumn(out, cycle.cast(MONEY)).drop("boundary", "recent_invoice")
+
+
+def with_current_cycle(acc: DataFrame, t: Tables, ctx: RunContext, out: str = "cycle_now",
+                       keep_invoice_summary: bool = False) -> DataFrame:
+    """Add the current qualification cycle on the run date, by the rules of :func:`current_cycle_value`.
+
+    With ``keep_invoice_summary`` the per-account journal summary
+    (``by_purpose``) is kept for the achieved-sales step, so the journal is
+    read once per run.
+    """
+    boundaries = market_boundaries(t.system_params, ctx.as_of, ctx.inactivity_parameter)
+    w = attach_inactivity_boundary(acc, boundaries)
+    if keep_invoice_summary:
+        w = attach_invoice_summary(w, t.invoice_journal, value_span(acc, "currcamp", "currcamp"), boundaries)
+    else:
+        w = flag_recent_invoice(w, t.invoice_journal, boundaries)
+    return w.withColumn(out, current_cycle_value()).drop("boundary", "recent_invoice")
 
 
 # ---- K2: previous cycle --------------------------------------------------------------

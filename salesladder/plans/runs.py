@@ -1,4 +1,4 @@
-"""Jobs that apply KPI results: in-campaign refresh, campaign close, reappointment and backfill.
+"""Jobs that apply KPI results: in-campaign refresh, campaign close and reappointment.
 
 Each job computes its results, stages them once under the output folder
 (cutting the lineage, so the writes below never recompute the KPIs), applies
@@ -67,56 +67,6 @@ def reappoint_reps(spark: SparkSession, t: Tables, ctx: RunContext, out: str) ->
     return results
 
 
-def latest_results(staged: list[DataFrame]) -> DataFrame:
-    """Snapshot rows from the results of several closes: per key, the row of the latest close.
-
-    Each element of ``staged`` is one close's results, in close order.
-    """
-    tagged = [history_to_snapshot(r).withColumn("_step", F.lit(i)) for i, r in enumerate(staged)]
-    everything = tagged[0]
-    for r in tagged[1:]:
-        everything = everything.unionByName(r)
-    cols = [c for c in everything.columns if c != "_step"]
-    return everything.groupBy(*SNAPSHOT_KEY).agg(F.max_by(F.struct(*cols), "_step").alias("_row")).select("_row.*")
-
-
-def replay_closes(spark: SparkSession, t: Tables, ctx: RunContext, last: str, out: str) -> DataFrame:
-    """Backfill: close ``ctx.mailplan`` campaign by campaign from the model start to ``last``.
-
-    Each close reads the state the previous ones left: the input tables with
-    the staged results of every earlier close applied (the latest value per
-    snapshot key; history rows of distinct campaigns). Results are staged per
-    close, which cuts the lineage; the snapshot and history are written once,
-    at the end, instead of once per close. The campaigns come from the calendar
-    (a bounded list: twelve a year). Returns every close's emitted rows.
-    """
-    campaigns = [
-        r["campnumber"]
-        for r in t.for_market(ctx.dataset).campaign_calendar.where(F.col("campnumber").between(ctx.model_start, last))
-        .select("campnumber").distinct().orderBy("campnumber").collect()
-    ]
-    staged: list[DataFrame] = []
-    for c in campaigns:
-        state = t
-        if staged:
-            done = staged[0]
-            for r in staged[1:]:
-                done = done.unionByName(r)
-            state = t.replace(
-                kpi_snapshot=upsert_snapshot(t.kpi_snapshot, latest_results(staged), checked=False),
-                kpi_history=upsert_history(t.kpi_history, done, checked=False),
-            )
-        staged.append(stage(spark, close.chained_close(state.for_market(ctx.dataset), ctx.with_(campaign=c)), os.path.join(out, f"close-{c}")))
-    if not staged:
-        return spark.createDataFrame([], close.chained_close(t, ctx.with_(campaign=ctx.model_start)).schema)
-    done = staged[0]
-    for r in staged[1:]:
-        done = done.unionByName(r)
-    write_snapshot(spark, upsert_snapshot(t.kpi_snapshot, latest_results(staged)), os.path.join(out, "kpi_snapshot"))
-    write_history(spark, *history_parts(t.kpi_history, done), os.path.join(out, "kpi_history"))
-    return done
-
-
 def refresh_and_close(spark: SparkSession, t: Tables, ctx: RunContext, out: str) -> DataFrame:
     """In-campaign refresh, then the close of ``ctx.mailplan`` on the refreshed snapshot.
 
@@ -143,12 +93,6 @@ def reappoint_reps_job(spark: SparkSession, base: str, out: str | None = None, c
     return reappoint_reps(spark, load_tables(spark, base), ctx or RunContext(), _out(spark, out, "reappoint_reps"))
 
 
-def replay_closes_job(spark: SparkSession, base: str, out: str | None = None, ctx: RunContext | None = None,
-                      last: str = "2021-10") -> DataFrame:
-    return replay_closes(spark, load_tables(spark, base), ctx or RunContext(mailplan="MP1"), last,
-                         _out(spark, out, "replay_closes"))
-
-
 def refresh_and_close_job(spark: SparkSession, base: str, out: str | None = None, ctx: RunContext | None = None) -> DataFrame:
     """Refresh at 2021-11-15, then close 2021-10 for mail plan MP1."""
     return refresh_and_close(spark, load_tables(spark, base), ctx or RunContext(mailplan="MP1", campaign="2021-10"),

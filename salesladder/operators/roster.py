@@ -11,6 +11,16 @@ from salesladder.operators.dimensions import bounded_broadcast
 ROSTER_COLUMNS = ("dataset", "accountnumber", "loatoassign", "removalreason", "reappcamp")
 
 
+def attach_group(reps: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each rep's sales group (``level``, ``levelcode``, ``mailplan``, ``status``) and ``has_group``.
+
+    Market, level and code must match exactly; a NULL code matches nothing.
+    """
+    known = bounded_broadcast(groups.select(F.col("dataset").alias("_g_ds"), "level", "levelcode", "mailplan", "status", F.lit(True).alias("has_group")), source=groups)
+    same = (F.col("dataset") == F.col("_g_ds")) & (F.col("grouplevel") == F.col("level")) & (F.col("groupcode") == F.col("levelcode"))
+    return reps.join(known, same, "left").drop("_g_ds").fillna(False, subset=["has_group"])
+
+
 def mailplan_roster(reps: DataFrame, groups: DataFrame, mailplan: str) -> DataFrame:
     """Reps whose sales group (market, level, code) is in use (status 0) and belongs to ``mailplan``.
 

@@ -4,15 +4,17 @@ Plain Parquet has no MERGE, so an upsert is an anti join of the stored rows
 with the result keys plus the results. Result keys must be unique: a repeated
 key is an error raised before anything is written.
 
-History results only ever touch a few (market, campaign) partitions. Stored
-rows of other partitions pass straight through a broadcast anti join with the
-touched partitions (bounded by markets x campaigns), so only the touched part
-of the history is shuffled against the results.
+Results only ever touch a few KPI codes of a market's snapshot, or a few
+(market, campaign) partitions of the history. All other stored rows pass straight
+through a broadcast anti join with the touched parts, so only those are shuffled
+against the results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +53,14 @@ def _null_safe_anti(left: DataFrame, right_keys: DataFrame, key: Sequence[str])
     return left.join(r, cond, "left_anti")
 
 
+def _by_touched(stored: DataFrame, results: DataFrame, parts: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Stored rows whose ``parts`` no result shares, which need no shuffle to be kept, and the others."""
+    touched = results.select(*[F.nullif(F.col(k), F.lit("")).alias(f"_t_{k}") for k in parts]).distinct()
+    touched = bounded_broadcast(touched)
+    same = reduce(and_, [F.nullif(F.col(k), F.lit("")).eqNullSafe(F.col(f"_t_{k}")) for k in parts])
+    return stored.join(touched, same, "left_anti"), stored.join(touched, same, "left_semi")
+
+
 def _typed(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -64,8 +74,8 @@ def upsert_snapshot(snapshot: DataFrame, results: DataFrame, checked: bool = Tru
     res = _typed(results, KPI_SNAPSHOT)
     if checked:
         check_unique(res, SNAPSHOT_KEY, "snapshot results")
-    kept = _null_safe_anti(snapshot, res, SNAPSHOT_KEY)
-    return _typed(kept, KPI_SNAPSHOT).unionByName(res)
+    untouched, in_touched = _by_touched(snapshot, res, ["dataset", "kpi_cd"])
+    return _typed(untouched.unionByName(_null_safe_anti(in_touched, res, SNAPSHOT_KEY)), KPI_SNAPSHOT).unionByName(res)
 
 
 def upsert_history(history: DataFrame, results: DataFrame, checked: bool = True) -> DataFrame:
@@ -83,10 +93,7 @@ def history_parts(history: DataFrame, results: DataFrame, checked: bool = True)
     res = _typed(results, KPI_HISTORY)
     if checked:
         check_unique(res, HISTORY_KEY, "history results")
-    touched = bounded_broadcast(res.select(F.col("dataset").alias("_t_ds"), F.nullif(F.col("campaign"), F.lit("")).alias("_t_c")).distinct())
-    in_part = F.col("dataset").eqNullSafe(F.col("_t_ds")) & F.nullif(F.col("campaign"), F.lit("")).eqNullSafe(F.col("_t_c"))
-    untouched = history.join(touched, in_part, "left_anti")
-    in_touched = history.join(touched, in_part, "left_semi")
+    untouched, in_touched = _by_touched(history, res, ["dataset", "campaign"])
     replaced = _null_safe_anti(in_touched, res, HISTORY_KEY)
     return _typed(untouched, KPI_HISTORY), _typed(replaced, KPI_HISTORY).unionByName(res)
 

@@ -67,6 +67,22 @@ def reappoint_reps(spark: SparkSession, t: Tables, ctx: RunContext, out: str) ->
     return results
 
 
+def run_market(spark: SparkSession, t: Tables, ctx: RunContext, out: str) -> DataFrame:
+    """Daily run of the market ``ctx.dataset``: refresh its in-campaign KPIs, then reset its reps in a new-rep cycle.
+
+    The resets read the refreshed cycles. Both stages' rows are applied in one write of the snapshot,
+    the resets also to the history; other markets' rows are kept as stored. Returns both stages' rows.
+    """
+    market = t.for_market(ctx.dataset)
+    refreshed = stage(spark, in_campaign.in_campaign_kpis(market, ctx), os.path.join(out, "refreshed"))
+    after = market.replace(kpi_snapshot=upsert_snapshot(market.kpi_snapshot, refreshed))
+    resets = stage(spark, reappoint.reappointment_rows(after, ctx), os.path.join(out, "resets"))
+    results = refreshed.unionByName(history_to_snapshot(resets))
+    write_snapshot(spark, upsert_snapshot(t.kpi_snapshot, results), os.path.join(out, "kpi_snapshot"))
+    write_history(spark, *history_parts(t.kpi_history, resets), os.path.join(out, "kpi_history"))
+    return results
+
+
 def refresh_and_close(spark: SparkSession, t: Tables, ctx: RunContext, out: str) -> DataFrame:
     """In-campaign refresh, then the close of ``ctx.mailplan`` on the refreshed snapshot.
 
@@ -89,6 +105,17 @@ def close_campaign_job(spark: SparkSession, base: str, out: str | None = None, c
     return close_campaign(spark, load_tables(spark, base), ctx or close.DEFAULT_CLOSE, _out(spark, out, "close_campaign"))
 
 
+def close_campaign_mid_quarter_job(spark: SparkSession, base: str, out: str | None = None, ctx: RunContext | None = None) -> DataFrame:
+    """Close inside a quarter (mail plan MP3, campaign 2021-10 unless given), where most reps keep their values and logs."""
+    return close_campaign(spark, load_tables(spark, base), ctx or RunContext(mailplan="MP3", campaign="2021-10"),
+                          _out(spark, out, "close_campaign_mid_quarter"))
+
+
+def run_market_job(spark: SparkSession, base: str, out: str | None = None, ctx: RunContext | None = None) -> DataFrame:
+    """Daily run of one market (M2 on 2021-11-15 unless given)."""
+    return run_market(spark, load_tables(spark, base), ctx or RunContext(dataset="M2"), _out(spark, out, "run_market"))
+
+
 def reappoint_reps_job(spark: SparkSession, base: str, out: str | None = None, ctx: RunContext | None = None) -> DataFrame:
     return reappoint_reps(spark, load_tables(spark, base), ctx or RunContext(), _out(spark, out, "reappoint_reps"))
 

@@ -28,8 +28,18 @@ def value_span(df: DataFrame, first: str | Column, last: str | Column) -> tuple:
     return tuple(df.agg(F.min(first), F.max(last)).first())
 
 
-def in_span(campaign: str, span: tuple) -> Column:
-    """Whether ``campaign`` lies in a span; an empty span admits nothing."""
+def asked_campaigns(df: DataFrame, *campaigns: str | Column) -> list[list[str]]:
+    """The different campaigns of each column: one row, read when the plan is built.
+
+    There are a dozen campaigns a year. A single row that lags years behind adds its own to the scan and none between.
+    """
+    return [sorted(found) for found in df.agg(*[F.collect_set(c) for c in campaigns]).first()]
+
+
+def in_span(campaign: str, span: tuple | list) -> Column:
+    """Whether ``campaign`` lies in a span of two bounds, or is one of a list; an empty span or list admits nothing."""
+    if isinstance(span, list):
+        return F.col(campaign).isin(span)
     first, last = (F.lit(bound).cast("string") for bound in span)
     return F.col(campaign).between(first, last)
 
@@ -128,7 +138,7 @@ def sum_in_range(entries: Column, first: Column, last: Column) -> Column:
     return F.coalesce(total, F.lit(0).cast("decimal(38,2)")).cast("decimal(18,2)")
 
 
-def attach_campaign_sales(df: DataFrame, sales: DataFrame, span: tuple, out: str = "sales_by_campaign",
+def attach_campaign_sales(df: DataFrame, sales: DataFrame, span: tuple | list, out: str = "sales_by_campaign",
                           key: str = "accountnumber") -> DataFrame:
     """Left-join each row's per-campaign sales array (raw key match) of the campaigns in ``span`` as column ``out``."""
     summary = campaign_sales_summary(sales.where(in_span("campaign", span))).select(
@@ -148,7 +158,7 @@ def sales_in_account_range(df: DataFrame, sales: DataFrame, start: str, end: str
     return w.withColumn(out, sum_in_range(F.col("_by_campaign"), F.col(start), F.col(end))).drop("_by_campaign")
 
 
-def invoice_summary(invoices: DataFrame, span: tuple, boundaries: DataFrame | None = None) -> DataFrame:
+def invoice_summary(invoices: DataFrame, span: tuple | list, boundaries: DataFrame | None = None) -> DataFrame:
     """Per (market, raw account): ``by_purpose`` sums of award sales per booking campaign and ``recent_invoice``.
 
     Only sums of campaigns in ``span`` are complete; other lines are read only
@@ -183,7 +193,7 @@ def amount_for(entries: Column, campaign: Column) -> Column:
     return F.coalesce(F.get(hit, 0)["amount"], F.lit(0)).cast("decimal(18,2)")
 
 
-def attach_invoice_summary(df: DataFrame, invoices: DataFrame, span: tuple, boundaries: DataFrame | None = None,
+def attach_invoice_summary(df: DataFrame, invoices: DataFrame, span: tuple | list, boundaries: DataFrame | None = None,
                            key: str = "accountnumber") -> DataFrame:
     """Left-join ``by_purpose`` and ``recent_invoice`` (false when the account has no lines)."""
     summary = invoice_summary(invoices, span, boundaries).select(
@@ -198,7 +208,7 @@ def open_campaign_sales(df: DataFrame, invoices: DataFrame, campaign: str = "cur
 
     Every invoice type and sign counts; NULL amounts are skipped.
     """
-    w = attach_invoice_summary(df, invoices, value_span(df, campaign, campaign), key=key)
+    w = attach_invoice_summary(df, invoices, asked_campaigns(df, campaign)[0], key=key)
     return w.withColumn(out, amount_for(F.col("by_purpose"), F.col(campaign))).drop("by_purpose", "recent_invoice")
 
 

@@ -5,21 +5,17 @@ with the result keys plus the results. Result keys must be unique: a repeated
 key is an error raised before anything is written.
 
 Results only ever touch a few KPI codes of a market's snapshot, or a few
-(market, campaign) partitions of the history. All other stored rows pass straight
-through a broadcast anti join with the touched parts, so only those are shuffled
-against the results.
+(market, campaign) partitions of the history. All other stored rows are kept by a
+filter, so only the touched parts are shuffled against the results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesladder.operators.dimensions import bounded_broadcast
 from salesladder.sources.schemas import KPI_HISTORY, KPI_SNAPSHOT
 
 SNAPSHOT_KEY = ["dataset", "accountnumber", "kpi_cd"]
@@ -32,12 +28,17 @@ class RepeatedKeyError(ValueError):
     """Results hold the same key more than once."""
 
 
-def check_unique(results: DataFrame, key: Sequence[str], what: str = "results") -> None:
-    """Fail when a key occurs more than once in ``results``."""
-    repeated = results.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
-    if repeated:
-        row = repeated[0].asDict()
-        raise RepeatedKeyError(f"{what} repeat key {[row[k] for k in key]} ({row['count']} rows)")
+def touched_parts(results: DataFrame, key: Sequence[str], parts: Sequence[str], what: str = "results") -> list[tuple]:
+    """The different ``parts`` of the results (a few columns of ``key`` with few values); fails when a key occurs more than once.
+
+    Empty text and NULL are one value.
+    """
+    named = [F.coalesce(c, F.lit("")).alias(c) for c in parts]
+    found = results.groupBy(*key).agg(F.count("*").alias("rows")).groupBy(*named).agg(
+        F.max(F.struct("rows", *[F.col(k).alias(f"_{k}") for k in key])).alias("most")).collect()
+    for most in (r["most"] for r in found if r["most"]["rows"] > 1):
+        raise RepeatedKeyError(f"{what} repeat key {list(most)[1:]} ({most['rows']} rows)")
+    return [tuple(r)[:-1] for r in found]
 
 
 def _null_safe_anti(left: DataFrame, right_keys: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -53,47 +54,45 @@ def _null_safe_anti(left: DataFrame, right_keys: DataFrame, key: Sequence[str])
     return left.join(r, cond, "left_anti")
 
 
-def _by_touched(stored: DataFrame, results: DataFrame, parts: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Stored rows whose ``parts`` no result shares, which need no shuffle to be kept, and the others."""
-    touched = results.select(*[F.nullif(F.col(k), F.lit("")).alias(f"_t_{k}") for k in parts]).distinct()
-    touched = bounded_broadcast(touched)
-    same = reduce(and_, [F.nullif(F.col(k), F.lit("")).eqNullSafe(F.col(f"_t_{k}")) for k in parts])
-    return stored.join(touched, same, "left_anti"), stored.join(touched, same, "left_semi")
+def _by_touched(stored: DataFrame, touched: list[tuple], parts: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Stored rows whose ``parts`` no result shares, which are kept by a filter alone, and the others."""
+    if not touched:
+        return stored, stored.where(F.lit(False))
+    same = F.struct(*[F.coalesce(c, F.lit("")) for c in parts]).isin(*[F.struct(*map(F.lit, values)) for values in touched])
+    return stored.where(~same), stored.where(same)
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def upsert_snapshot(snapshot: DataFrame, results: DataFrame, checked: bool = True) -> DataFrame:
+def upsert_snapshot(snapshot: DataFrame, results: DataFrame) -> DataFrame:
     """The snapshot with ``results`` applied by market, account and KPI code.
 
     A result row replaces the stored row even when its values are NULL; stored
     rows of other keys are kept unchanged. Keys compare exactly and NULL-safely.
     """
     res = _typed(results, KPI_SNAPSHOT)
-    if checked:
-        check_unique(res, SNAPSHOT_KEY, "snapshot results")
-    untouched, in_touched = _by_touched(snapshot, res, ["dataset", "kpi_cd"])
+    parts = ["dataset", "kpi_cd"]
+    untouched, in_touched = _by_touched(snapshot, touched_parts(res, SNAPSHOT_KEY, parts, "snapshot results"), parts)
     return _typed(untouched.unionByName(_null_safe_anti(in_touched, res, SNAPSHOT_KEY)), KPI_SNAPSHOT).unionByName(res)
 
 
-def upsert_history(history: DataFrame, results: DataFrame, checked: bool = True) -> DataFrame:
+def upsert_history(history: DataFrame, results: DataFrame) -> DataFrame:
     """The history with ``results`` applied by market, account, KPI code and campaign.
 
     Rows of campaigns the results do not touch are never changed, so the
     history stays sparse, and applying the same results twice equals once.
     """
-    untouched, changed = history_parts(history, results, checked)
+    untouched, changed = history_parts(history, results)
     return untouched.unionByName(changed)
 
 
-def history_parts(history: DataFrame, results: DataFrame, checked: bool = True) -> tuple[DataFrame, DataFrame]:
+def history_parts(history: DataFrame, results: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The updated history in two parts: campaigns without results, and campaigns with results applied."""
     res = _typed(results, KPI_HISTORY)
-    if checked:
-        check_unique(res, HISTORY_KEY, "history results")
-    untouched, in_touched = _by_touched(history, res, ["dataset", "campaign"])
+    parts = ["dataset", "campaign"]
+    untouched, in_touched = _by_touched(history, touched_parts(res, HISTORY_KEY, parts, "history results"), parts)
     replaced = _null_safe_anti(in_touched, res, HISTORY_KEY)
     return _typed(untouched, KPI_HISTORY), _typed(replaced, KPI_HISTORY).unionByName(res)
 

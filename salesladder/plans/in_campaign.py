@@ -24,8 +24,8 @@ from salesladder.operators.accounts import normalize_accounts
 from salesladder.operators.calendar import CALENDAR, attach_calendar, day_after_text, entry_at, market_calendars
 from salesladder.operators.ladder import attach_bands, ladder_bands, next_threshold, tier_for_amount
 from salesladder.operators.sales import (
-    amount_for, attach_campaign_sales, attach_inactivity_boundary, attach_invoice_summary, flag_recent_invoice,
-    market_boundaries, sum_in_range, value_span,
+    amount_for, asked_campaigns, attach_campaign_sales, attach_inactivity_boundary, attach_invoice_summary, flag_recent_invoice,
+    market_boundaries, sum_in_range,
 )
 from salesladder.operators.snapshot import attach_kpis
 from salesladder.sources.tables import Tables, run_inputs
@@ -91,17 +91,17 @@ def current_cycle_value() -> Column:
 
 
 def with_current_cycle(acc: DataFrame, t: Tables, ctx: RunContext, out: str = "cycle_now",
-                       keep_invoice_summary: bool = False) -> DataFrame:
+                       summarise: list[str] | None = None) -> DataFrame:
     """Add the current qualification cycle on the run date, by the rules of :func:`current_cycle_value`.
 
-    With ``keep_invoice_summary`` the per-account journal summary
-    (``by_purpose``) is kept for the achieved-sales step, so the journal is
+    With campaigns to ``summarise`` the per-account journal sums of these
+    (``by_purpose``) are kept for the achieved-sales step, so the journal is
     read once per run.
     """
     boundaries = market_boundaries(t.system_params, ctx.as_of, ctx.inactivity_parameter)
     w = attach_inactivity_boundary(acc, boundaries)
-    if keep_invoice_summary:
-        w = attach_invoice_summary(w, t.invoice_journal, value_span(acc, "currcamp", "currcamp"), boundaries)
+    if summarise is not None:
+        w = attach_invoice_summary(w, t.invoice_journal, summarise, boundaries)
     else:
         w = flag_recent_invoice(w, t.invoice_journal, boundaries)
     return w.withColumn(out, current_cycle_value()).drop("boundary", "recent_invoice")
@@ -131,7 +131,16 @@ def previous_cycle_value(curr: Column) -> Column:
 
 # ---- K3: achieved sales --------------------------------------------------------------
 
-def with_achieved_sales(acc: DataFrame, t: Tables, calendars: DataFrame, curr: Column, out: str = "achieved_now") -> DataFrame:
+def sales_campaigns(t: Tables, calendars: DataFrame) -> tuple[list[str], list[str]]:
+    """The open campaigns of the work list, and the closed ones whose sales can count towards a cycle."""
+    reps = attach_calendar(work_list(t), calendars)
+    before_last = entry_at(F.col(CALENDAR), F.col("lastcampend"), -1)["campnumber"]
+    opened, last, before = asked_campaigns(reps, "currcamp", "lastcampend", before_last)
+    return opened, sorted({*last, *before})
+
+
+def with_achieved_sales(acc: DataFrame, t: Tables, calendars: DataFrame, curr: Column, campaigns: tuple[list[str], list[str]],
+                        out: str = "achieved_now") -> DataFrame:
     """Add cycle-to-date award sales: closed campaigns of the cycle plus the open campaign's invoices.
 
     The closed part sums campaign sales (raw key) from ``start`` to the last
@@ -158,13 +167,11 @@ def with_achieved_sales(acc: DataFrame, t: Tables, calendars: DataFrame, curr: C
         .otherwise(null_text())
     )
     w = w.withColumn("_range_start", start)
-    reps = attach_calendar(work_list(t), calendars)
-    before_last = entry_at(F.col(CALENDAR), F.col("lastcampend"), -1)["campnumber"]
-    closed_span = value_span(reps, F.least("lastcampend", before_last), "lastcampend")
-    w = attach_campaign_sales(w, t.campaign_sales, closed_span, out="_by_campaign")
+    opened_now, closed_before = campaigns
+    w = attach_campaign_sales(w, t.campaign_sales, closed_before, out="_by_campaign")
     reused = "by_purpose" in w.columns
     if not reused:
-        w = attach_invoice_summary(w, t.invoice_journal, value_span(reps, "currcamp", "currcamp"))
+        w = attach_invoice_summary(w, t.invoice_journal, opened_now)
     closed = sum_in_range(F.col("_by_campaign"), F.col("_range_start"), F.col("lastcampend"))
     opened = amount_for(F.col("by_purpose"), F.col("currcamp"))
     w = w.withColumn(out, (closed + opened).cast(MONEY)).drop("_lce_prev", "_range_start", "_by_campaign")
@@ -229,7 +236,8 @@ def previous_cycle(t: Tables, ctx: RunContext) -> DataFrame:
 
 def achieved_sales(t: Tables, ctx: RunContext) -> DataFrame:
     """K3 from the stored current cycle."""
-    w = with_achieved_sales(_with_stored(t, [CURR_CYCLE]), t, market_calendars(t.campaign_calendar), F.col("curr_cycl_id_nr"))
+    calendars = market_calendars(t.campaign_calendar)
+    w = with_achieved_sales(_with_stored(t, [CURR_CYCLE]), t, calendars, F.col("curr_cycl_id_nr"), sales_campaigns(t, calendars))
     return snapshot_shape(w, F.col("achieved_now"))
 
 
@@ -270,10 +278,11 @@ def in_campaign_kpis(t: Tables, ctx: RunContext) -> DataFrame:
     even when the value is NULL.
     """
     calendars = market_calendars(t.campaign_calendar)
-    w = with_current_cycle(work_list(t), t, ctx, keep_invoice_summary=True)
+    campaigns = sales_campaigns(t, calendars)
+    w = with_current_cycle(work_list(t), t, ctx, summarise=campaigns[0])
     curr = F.col("cycle_now")
     w = w.withColumn("prev_now", previous_cycle_value(curr))
-    w = with_achieved_sales(w, t, calendars, curr)
+    w = with_achieved_sales(w, t, calendars, curr, campaigns)
     w = with_tier_and_gap(w, t, curr, F.col("achieved_now"))
     w = with_new_segment_date(w, calendars, curr)
     values = {

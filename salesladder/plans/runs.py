@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesladder.context import CURR_CYCLE, QUALIFIED_SALES, RunContext
 from salesladder.operators.upsert import (
-    SNAPSHOT_KEY, check_unique, history_parts, history_to_snapshot, upsert_history, upsert_snapshot, with_kpi_code,
+    history_parts, history_to_snapshot, upsert_snapshot, with_kpi_code,
 )
 from salesladder.plans import close, in_campaign, reappoint
 from salesladder.session import scratch_folder
@@ -44,13 +44,11 @@ def refresh_kpis(spark: SparkSession, t: Tables, ctx: RunContext, out: str) -> D
 def _apply_history_results(spark: SparkSession, t: Tables, results: DataFrame, out: str) -> None:
     """Write snapshot and history with ``results`` applied.
 
-    Each rep has one campaign in these results, so unique snapshot keys imply
-    unique history keys and one check covers both merges.
+    A repeated key fails before anything is written.
     """
-    check_unique(results, SNAPSHOT_KEY, "results")
-    write_snapshot(spark, upsert_snapshot(t.kpi_snapshot, history_to_snapshot(results), checked=False),
+    write_snapshot(spark, upsert_snapshot(t.kpi_snapshot, history_to_snapshot(results)),
                    os.path.join(out, "kpi_snapshot"))
-    write_history(spark, *history_parts(t.kpi_history, results, checked=False), os.path.join(out, "kpi_history"))
+    write_history(spark, *history_parts(t.kpi_history, results), os.path.join(out, "kpi_history"))
 
 
 def close_campaign(spark: SparkSession, t: Tables, ctx: RunContext, out: str) -> DataFrame:

@@ -6,6 +6,7 @@ import io
 import contextlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesladder.context import RunContext
 from salesladder.operators.upsert import history_parts
@@ -61,9 +62,17 @@ def test_close_reads_only_the_campaigns_it_needs(spark, tiny_dir):
 def test_refresh_reads_only_open_and_recent_sales(spark, tiny_dir):
     plan = in_campaign.in_campaign_kpis(load_tables(spark, tiny_dir), RunContext())
     [sales] = pushed_filters(plan, "campaign_sales")
-    assert "GreaterThanOrEqual(campaign," in sales and "LessThanOrEqual(campaign," in sales
+    assert "In(campaign, [2021-0" in sales
     [journal] = pushed_filters(plan, "invoice_journal")
-    assert "GreaterThanOrEqual(purpose," in journal and "GreaterThan(invoicedate," in journal
+    assert "In(purpose, [2021-1" in journal and "GreaterThan(invoicedate," in journal
+
+
+def test_a_stale_rep_does_not_open_the_scan(spark, tiny_dir):
+    tables = load_tables(spark, tiny_dir)
+    stale = tables.kpi_accounts.limit(1).withColumns({"currcamp": F.lit("2019-05"), "lastcampend": F.lit("2019-04")})
+    plan = in_campaign.in_campaign_kpis(tables.replace(kpi_accounts=tables.kpi_accounts.unionByName(stale)), RunContext())
+    [sales] = pushed_filters(plan, "campaign_sales")
+    assert "2019-04" in sales and "2020-" not in sales
 
 
 def test_market_filter_reaches_the_scan(spark, tiny_dir):
@@ -75,9 +84,9 @@ def test_market_filter_reaches_the_scan(spark, tiny_dir):
 def test_untouched_history_is_not_shuffled(spark, tiny_dir):
     tables = load_tables(spark, tiny_dir)
     results = tables.kpi_history.where("campaign = '2021-05'")
-    untouched, _ = history_parts(tables.kpi_history, results, checked=False)
+    untouched, _ = history_parts(tables.kpi_history, results)
     used = plan_text(untouched).split("\n\n")[0]
-    assert "BroadcastHashJoin" in used and "SortMergeJoin" not in used
+    assert "Join" not in used and "Exchange" not in used
 
 
 def test_scans_read_only_needed_columns(spark, tiny_dir):

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,7 +49,7 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
             self.clear()
-        ids = self[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
+        ids = self[piece] = array(self.dtype.char, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         return ids
 
 
@@ -63,7 +64,11 @@ class _Chunks(dict):
             raise ValueError("white space meets a space: its split depends on what follows")
         if len(self) >= CACHED_PIECES:
             self.clear()
-        ids = self[chunk] = b"".join(map(self.pieces.__getitem__, _PIECE.findall(" " + chunk)))
+        if chunk.isalpha():  # one piece, as most are
+            ids = self.pieces[" " + chunk]
+        else:
+            ids = b"".join(map(self.pieces.__getitem__, _PIECE.findall(" " + chunk)))
+        self[chunk] = ids
         return ids
 
 

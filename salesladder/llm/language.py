@@ -7,7 +7,6 @@ for every switch, labels spans, and the language with most letters names the tex
 
 from __future__ import annotations
 
-import re
 import zlib
 from bisect import bisect_right
 from collections import Counter
@@ -16,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +39,7 @@ UNKNOWN = "und"
 FOLDS = 3
 HELD_OUT_FOLD = 1
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 _STARTS = [s for s, _ in SCRIPTS]
 _NAMES = sorted({n for _, n in SCRIPTS})
 
@@ -178,7 +178,8 @@ def language_spans(model: LanguageModel, text: Column) -> Column:
         for texts in batches:
             out = []
             for at in range(0, len(texts), 200):
-                part = [_WORD.findall((t or "").lower()) for t in texts.iloc[at:at + 200]]
+                # Without a language to choose from, no word can be told.
+                part = [_WORD.findall((t or "").lower()) if known.model.languages else [] for t in texts.iloc[at:at + 200]]
                 known.prepare(set().union(*part))
                 out += [label_text(words, best_path(known.of(words)), known.model.languages) for words in part]
             yield pd.DataFrame(out, columns=["lang", "score", "spans"])

@@ -19,7 +19,6 @@ from pyspark.sql.window import Window
 from salesladder.llm.tables import corpus_table, keep
 
 WORD = r"[^\x20\x09-\x0D]+"
-ORDER_BINS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -55,13 +54,22 @@ def route_words(capacity: dict[tuple, int], quotas: dict[str | None, float], rep
     A pattern can give its words up to ``repeats`` times, the k-th time at cost
     k - 1. Successive cheapest paths fill the quotas: each step sends words along
     the path of least cost, which may take words back from one source to give
-    them to another.
+    them to another. Sources that share no document with another need no search.
     """
+    shared = {s for p in capacity if len(p) > 1 for s in p}
+    alone = {p: min(quotas[p[0]], float(repeats * words)) for p, words in capacity.items()
+             if len(p) == 1 and p[0] in quotas and p[0] not in shared}
+    capacity = {p: words for p, words in capacity.items() if p not in alone}
+    quotas = {s: words for s, words in quotas.items() if (s,) not in alone}
     patterns, nothing = list(capacity), object()  # None names a source
     flow = {(p, s): 0.0 for p in patterns for s in p if s in quotas}
     used = {p: 0.0 for p in patterns}
     need = dict(quotas)
     tiny = 1e-6 * (1 + sum(quotas.values()))
+    holders: dict = {}
+    for p in patterns:
+        for s in p:
+            holders.setdefault(s, []).append(p)
 
     def room(p: tuple) -> tuple[float, int]:
         """Words left at the present repetition, and its cost."""
@@ -87,14 +95,14 @@ def route_words(capacity: dict[tuple, int], quotas: dict[str | None, float], rep
                     if need[s] > tiny:
                         best = s
                         break
-                    for q in patterns:
+                    for q in holders[s]:
                         if flow.get((q, s), 0.0) > tiny and q not in reach:
                             reach[q] = (s, start)
                             frontier.append(q)
             if best is not nothing:
                 break
         if best is nothing:
-            return used
+            return alone | used
         path, s = [], best
         while True:
             p, start = reach["source", s]

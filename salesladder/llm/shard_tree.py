@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from salesladder.llm.tables import corpus_table
 
 SLOT_BUCKETS = 1024
+FIRST_SHARDS = 16
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,14 @@ def with_new_shard(tree: Node, weight: float = 1.0) -> Node:
     return Node(tree.name, (*tree.children, Node(f"region of shard {i}", (Node(f"rack of shard {i}", (leaf,)),))))
 
 
+def grown_tree(shards: int, first: int = FIRST_SHARDS) -> Node:
+    """The tree of a dataset that was first dealt into ``first`` shards and then grew one by one; rows never move between old shards."""
+    tree = regular_tree(min(shards, first))
+    for _ in range(first, shards):
+        tree = with_new_shard(tree)
+    return tree
+
+
 def shard_for(key: Column, tree: Node) -> Column:
     """Number of the shard that a row with this key belongs to; a NULL key counts as a key like any other."""
     if not tree.children:
@@ -92,15 +101,15 @@ def number_within_shards(rows: DataFrame, buckets: int = SLOT_BUCKETS) -> DataFr
             .drop("bucket", "of_shard", "of_bucket", "start", "inside"))
 
 
-def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = FIRST_SHARDS, first: int = FIRST_SHARDS) -> DataFrame:
     """Place documents by ``doc_id`` alone and number them inside their shards.
 
     Returns doc_id, size (UTF-8 bytes of the text plus 1; NULL text has none),
     text_crc32, law (``key``), shard, slot and grown_shard (the shard with one
-    more). Repeated rows each get a slot; a NULL doc_id is placed like any other
+    more; ``first`` shards was the dataset's first number). Repeated rows each get a slot; a NULL doc_id is placed like any other
     key; other columns are ignored.
     """
-    tree = regular_tree(shards)
+    tree = grown_tree(shards, min(shards, first))
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select("doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
                        F.crc32(text).cast("long").alias("text_crc32"), F.lit("key").alias("law"),
@@ -109,9 +118,9 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     return number_within_shards(rows).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
-def with_shard(docs: DataFrame, shards: int = 16, name: str = "shard") -> DataFrame:
+def with_shard(docs: DataFrame, shards: int = FIRST_SHARDS, name: str = "shard") -> DataFrame:
     """``docs`` with the shard of each document; a column that already has this name is replaced."""
-    return docs.withColumn(name, shard_for(F.col("doc_id"), regular_tree(shards)).cast("int"))
+    return docs.withColumn(name, shard_for(F.col("doc_id"), grown_tree(shards)).cast("int"))
 
 
 def assign_shards_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -190,6 +190,25 @@ def test_flow_moves_shared_documents_where_they_are_needed():
     assert used == pytest.approx({("a",): 10, ("a", "b"): 10, ("b",): 1})
 
 
+def test_many_sources_are_routed_at_once():
+    capacity = {(i,): 10 + i % 7 for i in range(20_000)} | {("x", "y"): 5, ("y",): 5}
+    quotas = {i: 7.0 * (1 + i % 4) for i in range(20_000)} | {"x": 4.0, "y": 6.0}
+    used = mixing.route_words(capacity, quotas, repeats=2)
+    assert all(used[i,] == min(quotas[i], 2 * capacity[i,]) for i in range(20_000))
+    assert used["x", "y"] + used["y",] == pytest.approx(10)
+
+
+def test_growth_moves_rows_only_into_the_new_shard(spark):
+    keys = spark.range(5000)
+    for first, shards in ((3, 3), (3, 4), (16, 16), (16, 17), (16, 19)):
+        old, new = (shard_tree.shard_for(F.col("id"), shard_tree.grown_tree(n, first)) for n in (shards, shards + 1))
+        moved = keys.select(old.alias("a"), new.alias("b")).where("a != b")
+        assert [r["b"] for r in moved.select("b").distinct().collect()] == [shards]
+    docs = keys.select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    grown = shard_tree.assign_shards(docs, 17).select("doc_id", F.col("grown_shard").alias("foreseen"))
+    assert grown.join(shard_tree.assign_shards(docs, 18), "doc_id").where("shard != foreseen").count() == 0
+
+
 def test_shards(docs, no_docs, rows):
     got = shard_tree.assign_shards(docs).collect()
     assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in got) == Counter(
@@ -322,6 +341,10 @@ def test_languages_and_quality_on_held_out_documents(spark, small_dir, docs, no_
     scored = quality.score_documents(table, labels).join(labels, "doc_id").where("held_out").toPandas()
     good, bad = (scored["score"][scored["quality"] == q].to_numpy() for q in (1, 0))
     assert (good[:, None] > bad[None]).mean() >= 0.9
+    signs = spark.createDataFrame([(1, "² ½ ① 12 Ⅷ"), (2, "²a")] + [(i, "a") for i in range(3, 12)], "doc_id long, text string").withColumn("lang", F.lit("aa"))
+    assert [r["lang_pred"] for r in language.identify_languages(signs).orderBy("doc_id").limit(2).collect()] == [language.UNKNOWN, "aa"]
+    nameless = language.identify_languages(signs.withColumn("lang", F.lit(None).cast("string")))
+    assert {tuple(r) for r in nameless.select("lang_pred", "score").collect()} == {(language.UNKNOWN, 0.0)}
     odd = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs).collect()}
     assert odd[60] == odd[61] == odd[62] == language.UNKNOWN
     assert language.identify_languages(no_docs).count() == 0

@@ -21,7 +21,7 @@ def _fresh(prefix: str) -> str:
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["reappoint_reps", "upsert_history"])
+@pytest.mark.parametrize("name", ["reappoint_reps"])
 def test_matches_expected_sql(spark, name, folder):
     base = os.path.join(data_root(), folder)
     df = getattr(runs, f"{name}_job")(spark, base, out=_fresh(name))

@@ -139,18 +139,14 @@ def sales_campaigns(t: Tables, calendars: DataFrame) -> tuple[list[str], list[st
     return opened, sorted({*last, *before})
 
 
-def with_achieved_sales(acc: DataFrame, t: Tables, calendars: DataFrame, curr: Column, campaigns: tuple[list[str], list[str]],
-                        out: str = "achieved_now") -> DataFrame:
-    """Add cycle-to-date award sales: closed campaigns of the cycle plus the open campaign's invoices.
-
-    The closed part sums campaign sales (raw key) from ``start`` to the last
-    closed campaign; ``start`` by first true rule: tenure 0 gives none, 1 the
-    last closed campaign, 2 the one before it; a new-rep cycle gives none;
-    position 0 in the quarter gives the last closed campaign, position 1 the one
-    before it; otherwise none. The open part sums journal lines booked to the
-    open campaign, any type or sign. Each part is 0 when empty. Both come from
-    per-account summaries joined on the raw key (the journal summary is reused
-    when the row already carries it).
+def with_closed_sales(acc: DataFrame, t: Tables, calendars: DataFrame, curr: Column, closed_campaigns: list[str],
+                      out: str = "closed_sales") -> DataFrame:
+    """Add the award sales of the cycle's closed campaigns; 0 when there are none.
+
+    Sums campaign sales (raw key) from ``start`` to the last closed campaign;
+    ``start`` by first true rule: tenure 0 gives none, 1 the last closed campaign,
+    2 the one before it; a new-rep cycle gives none; position 0 in the quarter
+    gives the last closed campaign, position 1 the one before it; otherwise none.
     """
     w = attach_calendar(acc, calendars)
     w = w.withColumn("_lce_prev", entry_at(F.col(CALENDAR), F.col("lastcampend"), -1)["campnumber"])
@@ -167,14 +163,25 @@ def with_achieved_sales(acc: DataFrame, t: Tables, calendars: DataFrame, curr: C
         .otherwise(null_text())
     )
     w = w.withColumn("_range_start", start)
+    w = attach_campaign_sales(w, t.campaign_sales, closed_campaigns, out="_by_campaign")
+    closed = sum_in_range(F.col("_by_campaign"), F.col("_range_start"), F.col("lastcampend"))
+    return w.withColumn(out, closed).drop("_lce_prev", "_range_start", "_by_campaign")
+
+
+def with_achieved_sales(acc: DataFrame, t: Tables, calendars: DataFrame, curr: Column, campaigns: tuple[list[str], list[str]],
+                        out: str = "achieved_now") -> DataFrame:
+    """Add cycle-to-date award sales: closed campaigns of the cycle plus the open campaign's invoices.
+
+    The open part sums journal lines booked to the open campaign, any type or
+    sign; 0 when there are none. Both parts come from per-account summaries joined
+    on the raw key (the journal summary is reused when the row already carries it).
+    """
     opened_now, closed_before = campaigns
-    w = attach_campaign_sales(w, t.campaign_sales, closed_before, out="_by_campaign")
+    w = with_closed_sales(acc, t, calendars, curr, closed_before, out="_closed")
     reused = "by_purpose" in w.columns
     if not reused:
         w = attach_invoice_summary(w, t.invoice_journal, opened_now)
-    closed = sum_in_range(F.col("_by_campaign"), F.col("_range_start"), F.col("lastcampend"))
-    opened = amount_for(F.col("by_purpose"), F.col("currcamp"))
-    w = w.withColumn(out, (closed + opened).cast(MONEY)).drop("_lce_prev", "_range_start", "_by_campaign")
+    w = w.withColumn(out, (F.col("_closed") + amount_for(F.col("by_purpose"), F.col("currcamp"))).cast(MONEY)).drop("_closed")
     return w if reused else w.drop("by_purpose", "recent_invoice")
 
 
@@ -218,7 +225,7 @@ def with_new_segment_date(acc: DataFrame, calendars: DataFrame, curr: Column, ou
 
 # ---- standalone KPI jobs (stored inputs) -----------------------------------------------
 
-def _with_stored(t: Tables, codes: list[str]) -> DataFrame:
+def with_stored(t: Tables, codes: list[str]) -> DataFrame:
     return attach_kpis(work_list(t), t.kpi_snapshot, codes, key="account_key", fail_on_repeats=True)
 
 
@@ -230,38 +237,38 @@ def current_cycle(t: Tables, ctx: RunContext) -> DataFrame:
 
 def previous_cycle(t: Tables, ctx: RunContext) -> DataFrame:
     """K2 from the stored current cycle."""
-    w = _with_stored(t, [CURR_CYCLE])
+    w = with_stored(t, [CURR_CYCLE])
     return snapshot_shape(w, previous_cycle_value(F.col("curr_cycl_id_nr")))
 
 
 def achieved_sales(t: Tables, ctx: RunContext) -> DataFrame:
     """K3 from the stored current cycle."""
     calendars = market_calendars(t.campaign_calendar)
-    w = with_achieved_sales(_with_stored(t, [CURR_CYCLE]), t, calendars, F.col("curr_cycl_id_nr"), sales_campaigns(t, calendars))
+    w = with_achieved_sales(with_stored(t, [CURR_CYCLE]), t, calendars, F.col("curr_cycl_id_nr"), sales_campaigns(t, calendars))
     return snapshot_shape(w, F.col("achieved_now"))
 
 
 def achieved_segment(t: Tables, ctx: RunContext) -> DataFrame:
     """K4 from the stored cycle and stored achieved sales."""
-    w = with_tier_and_gap(_with_stored(t, [CURR_CYCLE, ACHIEVED_SALES]), t, F.col("curr_cycl_id_nr"), F.col("achvd_sls_amt"))
+    w = with_tier_and_gap(with_stored(t, [CURR_CYCLE, ACHIEVED_SALES]), t, F.col("curr_cycl_id_nr"), F.col("achvd_sls_amt"))
     return snapshot_shape(w, F.col("tier_now"))
 
 
 def next_level_gap(t: Tables, ctx: RunContext) -> DataFrame:
     """K5 from the stored cycle and stored achieved sales."""
-    w = with_tier_and_gap(_with_stored(t, [CURR_CYCLE, ACHIEVED_SALES]), t, F.col("curr_cycl_id_nr"), F.col("achvd_sls_amt"))
+    w = with_tier_and_gap(with_stored(t, [CURR_CYCLE, ACHIEVED_SALES]), t, F.col("curr_cycl_id_nr"), F.col("achvd_sls_amt"))
     return snapshot_shape(w, F.col("gap_now"))
 
 
 def new_segment_date(t: Tables, ctx: RunContext) -> DataFrame:
     """K6 from the stored current cycle; ``kpi_val_nr`` is NULL."""
-    w = with_new_segment_date(_with_stored(t, [CURR_CYCLE]), market_calendars(t.campaign_calendar), F.col("curr_cycl_id_nr"))
+    w = with_new_segment_date(with_stored(t, [CURR_CYCLE]), market_calendars(t.campaign_calendar), F.col("curr_cycl_id_nr"))
     return snapshot_shape(w, null_money(), F.col("segment_date_now"))
 
 
 def rep_tier_status(t: Tables, ctx: RunContext) -> DataFrame:
     """Tier reached and gap to the next tier per work-list rep, from the stored cycle and achieved sales."""
-    w = with_tier_and_gap(_with_stored(t, [CURR_CYCLE, ACHIEVED_SALES]), t, F.col("curr_cycl_id_nr"), F.col("achvd_sls_amt"))
+    w = with_tier_and_gap(with_stored(t, [CURR_CYCLE, ACHIEVED_SALES]), t, F.col("curr_cycl_id_nr"), F.col("achvd_sls_amt"))
     return w.select(
         "dataset", F.col("account_key").alias("accountnumber"), F.col("stored_campaign").alias("campaign"),
         F.col("tier_now").cast("int").alias("achieved_segment"), F.col("gap_now").alias("next_level_gap"),

@@ -26,8 +26,8 @@ from salesladder.plans.orders import DOCUMENT_INDEX, documents_and_rejects
 from salesladder.session import scratch_folder
 from salesladder.sources import orders as parsing
 from salesladder.sources.schemas import MONEY, SHOP_ORDERS
+from salesladder.streaming.files import FILES_PER_BATCH, arriving, start, table_as_stream
 
-FILES_PER_BATCH = 1000
 DOCUMENTS, QUARANTINE = "documents", "quarantine"
 
 ORDER_VERSIONS = T.StructType([
@@ -39,19 +39,9 @@ ORDER_VERSIONS = T.StructType([
 ORDER_STATE = "sourceOrderId string, msg_seq long, first_received_at timestamp_ntz, deliveries long, batch long"
 
 
-def arriving(spark: SparkSession, source_dir: str, schema: T.StructType = SHOP_ORDERS, files: int = FILES_PER_BATCH) -> DataFrame:
-    """Parquet files arriving in ``source_dir``; a backlog is worked off in batches of ``files`` files."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(source_dir)
-
-
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
-
-
 def _append(rows: DataFrame, folder: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = rows.writeStream.format("parquet").outputMode("append").partitionBy("folder").option("path", folder)
-    return _start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now)
 
 
 def _read(spark: SparkSession, folder: str, part: str, schema: T.StructType) -> DataFrame:
@@ -69,7 +59,7 @@ def start_order_stream(spark: SparkSession, source_dir: str, out: str, checkpoin
     ``out/folder=quarantine``. No state is kept; redeliveries and late rows are
     handled like any other row.
     """
-    both = documents_and_rejects(arriving(spark, source_dir, files=max_files_per_trigger))
+    both = documents_and_rejects(arriving(spark, source_dir, SHOP_ORDERS, max_files_per_trigger))
     return _append(both.withColumn("folder", F.when(F.col("valid"), F.lit(DOCUMENTS)).otherwise(F.lit(QUARANTINE))).drop("valid"),
                    out, checkpoint, available_now)
 
@@ -84,15 +74,10 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return _read(spark, out, QUARANTINE, SHOP_ORDERS)
 
 
-def _table_as_stream(base: str) -> str:
-    """As a pattern the path may name a single file, which a stream can't take directly, or a folder of part files."""
-    return os.path.join(base, "{shop_orders}.parquet")
-
-
 def normalize_orders_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Run the stream over the deliveries under ``base`` until all have arrived; return the documents."""
     out = out or scratch_folder(spark, "order_stream")
-    start_order_stream(spark, _table_as_stream(base), os.path.join(out, "output"), os.path.join(out, "checkpoint")).awaitTermination()
+    start_order_stream(spark, table_as_stream(base, "shop_orders"), os.path.join(out, "output"), os.path.join(out, "checkpoint")).awaitTermination()
     return read_documents(spark, os.path.join(out, "output"))
 
 
@@ -126,7 +111,7 @@ class OrderStore:
 
     def update(self, source_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
         """Take in the delivery files that are new in ``source_dir``."""
-        rows = order_versions(arriving(self.spark, source_dir, files=max_files_per_trigger))
+        rows = order_versions(arriving(self.spark, source_dir, SHOP_ORDERS, max_files_per_trigger))
         _append(rows, self.versions, os.path.join(self.checkpoint, "deliveries"), True).awaitTermination()
         self.follow(max_files_per_trigger).awaitTermination()
 
@@ -143,7 +128,7 @@ class OrderStore:
             changed.select("sourceOrderId", F.col("latest.msg_seq").alias("msg_seq"), "first_received_at", "deliveries",
                            F.lit(batch).cast("long").alias("batch")).write.parquet(os.path.join(self.log, f"{batch}-{uuid.uuid4().hex[:12]}"))
 
-        return _start(state.writeStream.outputMode("update").foreachBatch(write), os.path.join(self.checkpoint, "orders"), available_now)
+        return start(state.writeStream.outputMode("update").foreachBatch(write), os.path.join(self.checkpoint, "orders"), available_now)
 
     def orders(self) -> DataFrame:
         """One row per order: its latest delivery (by ``received_at``, then ``msg_seq``), the first arrival and the number of deliveries."""
@@ -165,5 +150,5 @@ def current_orders(spark: SparkSession, base: str, out: str | None = None, max_f
     """Take in all deliveries under ``base`` as a stream and return the store's orders."""
     out = out or scratch_folder(spark, "order_store")
     store = OrderStore(spark, os.path.join(out, "store"), os.path.join(out, "checkpoint"))
-    store.update(_table_as_stream(base), max_files_per_trigger)
+    store.update(table_as_stream(base, "shop_orders"), max_files_per_trigger)
     return store.orders()

@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -270,6 +271,27 @@ def test_benchmark_blocks_are_held_one_at_a_time(spark, docs, rows, monkeypatch,
     assert len(set(re.findall(r"match\(text#\d+\)#(\d+)", capsys.readouterr().out))) == 1
 
 
+def test_a_phrase_shared_by_all_items_makes_no_pairs():
+    # Made-up texts: every item and every document holds the same 12 words; each tenth document has 20 words of one item.
+    phrase = " ".join(f"p{i}" for i in range(12))
+    items = [(f"{i:04d}", f"x{i} {phrase} " + " ".join(f"y{i}-{j}" for j in range(4))) for i in range(1500)]
+    block = decontaminate.BenchmarkBlock(items, decontaminate.WINDOW_WORDS)
+    looked_at = []
+    uncounted = decontaminate._passages
+    texts = [f"a b {phrase} c{i}" if i % 10 else f"{items[i][1]} {phrase}" for i in range(1000)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(decontaminate, "_passages", lambda *a: looked_at.append(len(a[0])) or uncounted(*a))
+        found = decontaminate.match_texts(pd.Series(texts), block)
+    assert len(looked_at) == 101  # once for the phrase, once for each document of its own kind
+    digest = hashlib.sha256(",".join(i for i, _ in items).encode()).hexdigest()
+    assert set(found["n_items"]) == {1500} and set(found["items_sha256"]) == {digest} and set(found["items"]) == {None}
+    assert found["spans"][1] == [{"first": 2, "end": 14}]
+    assert found["longest"][1] == {"n_words": 12, "doc_word": 2, "item_id": "1499", "item_word": 1}
+    words = len(decontaminate.words_of(items[10][1]))
+    assert found["longest"][10] == {"n_words": words, "doc_word": 0, "item_id": "0010", "item_word": 0}
+    assert found["spans"][10] == [{"first": 0, "end": words + 12}]
+
+
 def test_similar_lines(spark, no_docs):
     rng = random.Random(6)
     lines = ["".join(rng.choice("abc ") for _ in range(rng.randint(20, 40))) for _ in range(60)]
